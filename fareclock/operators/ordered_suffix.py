@@ -1,0 +1,24 @@
+"""Suffix minimum per key in log order, without one task per key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fareclock.operators.ordered import DEFAULT_BUCKET_WIDTH
+
+
+def with_min_after(df: DataFrame, keys: list, order: str, value: str, name: str,
+                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``name``: the least ``value`` among rows of the same key with a
+    greater ``order`` (null when none). A window per (key, order bucket) and a
+    suffix minimum over one summary row per (key, bucket)."""
+    group = keys + ["_bkt"]
+    e = df.withColumn("_bkt", F.floor(F.col(order) / F.lit(float(bucket_width))).cast("long"))
+    after = Window.partitionBy(*group).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    e = e.withColumn("_inner", F.min(value).over(after))
+    tails = e.groupBy(*group).agg(F.min(value).alias("_bm"))
+    later = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
+    tails = tails.select(*group, F.min("_bm").over(later).alias("_outer"))
+    e = e.join(tails, group)
+    return e.withColumn(name, F.least("_inner", "_outer")).drop("_bkt", "_inner", "_outer")
