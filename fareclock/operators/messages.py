@@ -69,25 +69,29 @@ def classify_records(topic: DataFrame) -> DataFrame:
     return rows.select(*keep, "reason", *fields)
 
 
+def distinct_classified(topic: DataFrame, columns: list[str]) -> DataFrame:
+    """Classify records and keep one row per log position.
+
+    The de-duplication comes before any filter on ``reason`` on purpose: the
+    aggregate stops the optimizer from pushing such a filter below the
+    projections, where it would inline the parsed value once per field and
+    parse every record many times over.
+    """
+    classified = classify_records(topic.select("seq", *columns))
+    return classified.dropDuplicates(["seq"])
+
+
 def decode_messages(topic: DataFrame, keep_produced_at: bool = False) -> DataFrame:
     """One typed message per distinct log position with a valid value."""
     extra = ["produced_at"] if keep_produced_at else []
-    classified = classify_records(topic.select("seq", "record_value", *extra))
-    return (
-        classified.where(F.col("reason").isNull())
-        .select("seq", *MESSAGE_FIELDS, *extra)
-        .dropDuplicates(["seq"])
-    )
+    classified = distinct_classified(topic, ["record_value", *extra])
+    return classified.where(F.col("reason").isNull()).select("seq", *MESSAGE_FIELDS, *extra)
 
 
 def reject_records(topic: DataFrame) -> DataFrame:
     """One quarantine row per distinct log position that fails to decode."""
-    classified = classify_records(topic.select("seq", "produced_at", "record_value"))
-    return (
-        classified.where(F.col("reason").isNotNull())
-        .select("seq", "produced_at", "reason", "record_value")
-        .dropDuplicates(["seq"])
-    )
+    classified = distinct_classified(topic, ["produced_at", "record_value"])
+    return classified.where(F.col("reason").isNotNull()).select("seq", "produced_at", "reason", "record_value")
 
 
 def record_key(cols=KEY) -> Column:

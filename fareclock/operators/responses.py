@@ -45,11 +45,16 @@ def _bad_quote(q: Column) -> Column:
     return ~direct_is_bool | (direct & ~_price_ok(q))
 
 
-def parse_responses(scanned: DataFrame) -> DataFrame:
-    """Add ``quotes`` and ``carriers`` (arrays of VARIANT), ``reject_reason``
-    and the array lengths. Reasons, first that applies: ``not_json``,
-    ``no_quotes``, ``no_carriers``, ``bad_quote``."""
-    parsed = scanned.withColumn("_v", F.try_parse_json("body"))
+def parse_responses(landed: DataFrame) -> DataFrame:
+    """One row per response_seq with a body, with ``quotes`` and ``carriers``
+    (arrays of VARIANT), ``reject_reason`` and the array lengths. Reasons,
+    first that applies: ``not_json``, ``no_quotes``, ``no_carriers``,
+    ``bad_quote``.
+
+    Repeated landings are collapsed after parsing: the aggregate keeps later
+    filters on ``reject_reason`` from being pushed below the parse, where the
+    optimizer would inline the parsed body into each reference."""
+    parsed = landed.where(F.col("body").isNotNull()).withColumn("_v", F.try_parse_json("body"))
     parsed = parsed.withColumn("_is_object", is_json_object_text(F.col("body"), F.col("_v")))
     parsed = parsed.withColumn(
         "quotes", F.when(F.col("_is_object"), F.try_variant_get("_v", "$.Quotes", "array<variant>"))
@@ -64,9 +69,10 @@ def parse_responses(scanned: DataFrame) -> DataFrame:
     )
     parsed = parsed.withColumn("reject_reason", reason)
     accepted = F.col("reject_reason").isNull()
-    return parsed.withColumn("n_quotes", F.when(accepted, F.size("quotes"))).withColumn(
+    parsed = parsed.withColumn("n_quotes", F.when(accepted, F.size("quotes"))).withColumn(
         "n_carriers", F.when(accepted, F.size("carriers"))
     ).drop("_v", "_is_object")
+    return parsed.dropDuplicates(["response_seq"])
 
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:
@@ -144,7 +150,7 @@ def to_messages(quotes: DataFrame) -> DataFrame:
 
 def messages_from_responses(responses: DataFrame) -> DataFrame:
     """Raw landed responses straight to messages (plus poll and horizon)."""
-    return responses.transform(scan_responses).transform(parse_responses).transform(explode_quotes).transform(to_messages)
+    return responses.transform(parse_responses).transform(explode_quotes).transform(to_messages)
 
 
 def lookup_carrier(quotes: DataFrame) -> DataFrame:

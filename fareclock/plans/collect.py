@@ -107,7 +107,7 @@ def write_topic(records: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def collect_fares(raw: DataFrame, topic_dir: str, quarantine_dir: str, mode: str = "overwrite") -> None:
     """The collect job over a DataFrame of landed responses."""
-    parsed = raw.transform(responses.scan_responses).transform(responses.parse_responses)
+    parsed = raw.transform(responses.parse_responses)
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         responses.rejected_responses(parsed).write.mode(mode).parquet(quarantine_dir)

@@ -28,7 +28,6 @@ def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-failed responses with parse results."""
     return (
         tables.read_fare_responses(spark, data_dir)
-        .transform(responses.scan_responses)
         .transform(responses.parse_responses)
     )
 
