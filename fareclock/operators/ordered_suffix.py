@@ -22,3 +22,17 @@ def with_min_after(df: DataFrame, keys: list, order: str, value: str, name: str,
     tails = tails.select(*group, F.min("_bm").over(later).alias("_outer"))
     e = e.join(tails, group)
     return e.withColumn(name, F.least("_inner", "_outer")).drop("_bkt", "_inner", "_outer")
+
+
+def with_count_after(df: DataFrame, keys: list, order: str, name: str,
+                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``name``: how many rows of the same key have a greater ``order``."""
+    group = keys + ["_bkt"]
+    e = df.withColumn("_bkt", F.floor(F.col(order) / F.lit(float(bucket_width))).cast("long"))
+    after = Window.partitionBy(*group).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    e = e.withColumn("_inner", F.count(F.lit(1)).over(after))
+    sizes = e.groupBy(*group).agg(F.count(F.lit(1)).alias("_bn"))
+    later = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
+    sizes = sizes.select(*group, F.coalesce(F.sum("_bn").over(later), F.lit(0)).alias("_outer"))
+    e = e.join(sizes, group)
+    return e.withColumn(name, (F.col("_inner") + F.col("_outer")).cast("long")).drop("_bkt", "_inner", "_outer")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fareclock.functions.timeparse import is_real_date, real_date
 from fareclock.operators import analysis
 from fareclock.operators.ordered import exact_median
-from fareclock.operators.ordered_suffix import with_min_after
+from fareclock.operators.ordered_suffix import with_count_after, with_min_after
 from fareclock.operators.sizing import bounded_broadcast
 from fareclock.plans.common import decoded, merged_table
 from fareclock.sources import tables
@@ -152,36 +152,66 @@ def price_forecast(spark: SparkSession, data_dir: str, min_support: int = 3) ->
     return scored.select("seq", pred.cast("double").alias("predicted_price"))
 
 
-def buy_or_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
     """Probability that a later quote for the same route and departure date is
-    cheaper. Labels come from a suffix minimum in log order; a logistic
-    regression on the lead day and the fare relative to its route and lead
-    day's training mean scores the last 14 query dates."""
-    from pyspark.ml.classification import LogisticRegression
+    cheaper. Labels come from a suffix minimum in log order. Features: the
+    lead day, the fare relative to its route and lead day's training mean,
+    the cheapest training mean at the lead days still ahead relative to the
+    fare, how often the route is quoted, the quote days left in the window,
+    and how many later quotes the same flight receives (their positions
+    only, never their fares). A gradient-boosted classifier (Spark ML)
+    scores the last 14 query dates."""
+    from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     msgs = _listed_messages(spark, data_dir, 60).where(is_real_date(F.col("query_date")))
     msgs = msgs.withColumn("departure_date", F.date_add(real_date(F.col("query_date")), F.col("days_to_departure")))
     train, test = _test_split(msgs)
     keys = ["origin", "destination", "departure_date"]
+    train = with_count_after(train, keys, "seq", "f_later")
+    test = with_count_after(test, keys, "seq", "f_later")
     labelled = with_min_after(train, keys, "seq", "min_price", "_later_min").withColumn(
         "label", F.coalesce((F.col("_later_min") < F.col("min_price")).cast("double"), F.lit(0.0))
     )
-    norms = train.groupBy("route_rank", "days_to_departure").agg(F.avg("min_price").alias("_norm"))
-    route_norm = train.groupBy("route_rank").agg(F.avg("min_price").alias("_rnorm"))
+    # One row per route and lead day: the training curve and what lies ahead of it.
+    curve = train.groupBy("route_rank", "days_to_departure").agg(
+        F.avg("min_price").alias("_norm"), F.count(F.lit(1)).alias("_n")
+    )
+    ahead = Window.partitionBy("route_rank").orderBy("days_to_departure").rowsBetween(Window.unboundedPreceding, -1)
+    curve = curve.withColumn("_ahead_min", F.min("_norm").over(ahead)).withColumn(
+        "_ahead_n", F.sum("_n").over(ahead)
+    )
+    route = train.groupBy("route_rank").agg(
+        F.avg("min_price").alias("_rnorm"),
+        (F.count(F.lit(1)) / F.countDistinct("query_date")).alias("_per_day"),
+    )
 
     def features(df: DataFrame) -> DataFrame:
-        df = df.join(norms, ["route_rank", "days_to_departure"], "left").join(route_norm, "route_rank", "left")
-        ratio = F.col("min_price") / F.coalesce(F.col("_norm"), F.col("_rnorm"), F.col("min_price"))
-        return df.withColumn("_ratio", ratio).withColumn("_days", F.col("days_to_departure").cast("double")).withColumn(
-            "_log_days", F.log1p("_days")
+        # Quote days left before the split's last query date and before departure.
+        last = df.agg(F.max("_qd")).first()[0]
+        tail = F.datediff(F.lit(last), F.col("_qd")) if last is not None else F.lit(0)
+        df = df.withColumn("f_tail", tail.cast("double")).withColumn(
+            "f_left", F.least(F.col("days_to_departure") - 1, tail).cast("double")
+        )
+        df = df.join(curve, ["route_rank", "days_to_departure"], "left").join(route, "route_rank", "left")
+        norm = F.coalesce(F.col("_norm"), F.col("_rnorm"), F.col("min_price"))
+        return df.select(
+            "f_tail", "f_left", F.col("f_later").cast("double").alias("f_later"),
+            "seq", *([c for c in ["label"] if c in df.columns]),
+            (F.col("min_price") / norm).alias("f_ratio"),
+            F.coalesce(F.col("_ahead_min") / F.col("min_price"), F.lit(2.0)).alias("f_ahead"),
+            F.coalesce(F.col("_ahead_n"), F.lit(0)).cast("double").alias("f_ahead_n"),
+            F.col("days_to_departure").cast("double").alias("f_days"),
+            F.coalesce(F.col("_per_day"), F.lit(0.0)).cast("double").alias("f_per_day"),
         )
 
-    assembler = VectorAssembler(inputCols=["_ratio", "_days", "_log_days"], outputCol="features", handleInvalid="keep")
-    model = LogisticRegression(maxIter=50, regParam=0.0).fit(assembler.transform(features(labelled)))
+    assembler = VectorAssembler(
+        inputCols=["f_ratio", "f_ahead", "f_ahead_n", "f_days", "f_per_day", "f_tail", "f_left", "f_later"],
+        outputCol="features", handleInvalid="keep",
+    )
+    model = GBTClassifier(maxIter=40, maxDepth=4, seed=seed).fit(assembler.transform(features(labelled)))
     scored = model.transform(assembler.transform(features(test)))
-    from pyspark.ml.functions import vector_to_array
-
     return scored.select("seq", vector_to_array("probability")[1].alias("p_drop"))
 
 

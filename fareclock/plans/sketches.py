@@ -11,13 +11,16 @@ from fareclock.plans.common import decoded, watched
 ROUTE = ["origin", "destination"]
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (query_date, lead day) pairs per
-    route, with the exact message count beside it."""
+def approx_distinct_keys(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct (query_date, lead day) pairs per route,
+    with the exact message count beside it. The DataSketches sketch keeps a
+    small set of hash coupons until it grows, so small routes are counted
+    almost exactly and large ones within about 0.4% (2^16 buckets), in
+    mergeable partial aggregates of bounded size."""
     msgs = decoded(spark, data_dir)
     pair = F.xxhash64("query_date", "days_to_departure")
     return msgs.groupBy(*ROUTE).agg(
-        F.approx_count_distinct(pair, rsd).cast("double").alias("est_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_config_k)).cast("double").alias("est_keys"),
         F.count(F.lit(1)).alias("n_messages"),
     )
 
