@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareclock.functions.jsontypes import is_integer_type, is_json_object_text, is_number_type, json_type
+from fareclock.operators.sizing import spread
 from fareclock.schemas import KEY, MESSAGE_FIELDS
 
 _REQUIRED = ["query_date", "days_to_departure", "origin", "destination", "min_price", "unique_count"]
@@ -77,21 +78,29 @@ def distinct_classified(topic: DataFrame, columns: list[str]) -> DataFrame:
     projections, where it would inline the parsed value once per field and
     parse every record many times over.
     """
-    classified = classify_records(topic.select("seq", *columns))
+    classified = classify_records(spread(topic.select("seq", *columns)))
     return classified.dropDuplicates(["seq"])
 
 
+def valid_messages(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The decoded messages among classified records."""
+    return classified.where(F.col("reason").isNull()).select("seq", *MESSAGE_FIELDS, *(extra or []))
+
+
+def invalid_records(classified: DataFrame) -> DataFrame:
+    """The quarantine rows among classified records."""
+    return classified.where(F.col("reason").isNotNull()).select("seq", "produced_at", "reason", "record_value")
+
+
 def decode_messages(topic: DataFrame, keep_produced_at: bool = False) -> DataFrame:
     """One typed message per distinct log position with a valid value."""
     extra = ["produced_at"] if keep_produced_at else []
-    classified = distinct_classified(topic, ["record_value", *extra])
-    return classified.where(F.col("reason").isNull()).select("seq", *MESSAGE_FIELDS, *extra)
+    return valid_messages(distinct_classified(topic, ["record_value", *extra]), extra)
 
 
 def reject_records(topic: DataFrame) -> DataFrame:
     """One quarantine row per distinct log position that fails to decode."""
-    classified = distinct_classified(topic, ["produced_at", "record_value"])
-    return classified.where(F.col("reason").isNotNull()).select("seq", "produced_at", "reason", "record_value")
+    return invalid_records(distinct_classified(topic, ["produced_at", "record_value"]))
 
 
 def record_key(cols=KEY) -> Column:

@@ -9,6 +9,27 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before CPU-heavy row work (JSON parsing)
+    when it has fewer input splits than the cluster has cores; a large input
+    already has more splits than cores and is left as it is."""
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
+def materialized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """For a small table derived from large inputs: cache it, count it once
+    (which fills the cache), and broadcast it only if it holds at most
+    ``limit`` rows. The count does not re-run the derivation later."""
+    df = df.persist()
+    n = df.count()
+    return F.broadcast(df) if n <= limit else df
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for a broadcast join only after counting that it holds at
     most ``limit`` rows; a larger side is left to the planner (sort-merge or

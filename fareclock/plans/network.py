@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareclock.operators.sizing import materialized_broadcast
 from fareclock.plans.common import merged_table
 
 
@@ -50,5 +51,7 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
 
 
 def cheapest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheapest way between any two places using up to three quoted routes."""
-    return cheapest_paths(route_edges(merged_table(spark, data_dir)))
+    """Cheapest way between any two places using up to three quoted routes.
+    The edge table (one row per distinct route) is cached and size-checked
+    once, then broadcast into the path joins when small."""
+    return cheapest_paths(materialized_broadcast(route_edges(merged_table(spark, data_dir))))
