@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -18,13 +19,14 @@ def duckdb_rows(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:
     got = rel.fetchall()
     names = [d[0] for d in rel.description]
     idx = [names.index(c) for c in columns]
-    return [tuple(r[i] for i in idx) for r in got]
+    return [tuple(_naive(r[i]) for i in idx) for r in got]
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return ("f", v)
-    return ("v", v)
+def _naive(v):
+    """Zone-aware instants as naive UTC, the way Spark returns them in a UTC session."""
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
 
 
 def _key(row):

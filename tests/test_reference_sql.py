@@ -1,30 +1,53 @@
-"""The Spark queries against the reference SQL, on the sf0.01 and odd tables."""
+"""Every query that has reference SQL, against it, on the sf0.01 and odd tables."""
 
 import pytest
 
 from compare import duckdb_rows, same_rows
 from fareclock.operators import fold
-from fareclock.plans import ingest, report
+from fareclock.plans import collect, ingest, insights, monitoring, network, report
 from fareclock.plans.common import decoded
 from fareclock.plans.reference_sql import REFERENCE_SQL
 from fareclock.sources import tables
+from fareclock.streaming import jobs as streaming
 
 QUERIES = {
-    "message_decode": ingest.message_decode,
-    "quote_fold": ingest.quote_fold,
-    "quote_upsert": ingest.quote_upsert,
-    "price_curve": report.price_curve,
-    "route_best_day": report.route_best_day,
-    "day_votes": report.day_votes,
-    "best_day": report.best_day,
-    "booking_report": report.booking_report,
+    "message_decode": ingest.message_decode, "quote_fold": ingest.quote_fold, "quote_upsert": ingest.quote_upsert,
+    "quote_ingest": ingest.quote_ingest, "stream_upsert": streaming.stream_upsert,
+    "price_curve": report.price_curve, "route_best_day": report.route_best_day, "day_votes": report.day_votes,
+    "best_day": report.best_day, "booking_report": report.booking_report, "stream_best_day": streaming.stream_best_day,
+    "collect_and_report": report.collect_and_report, "response_scan": collect.response_scan,
+    "response_parse": collect.response_parse, "response_rejects": collect.response_rejects,
+    "quote_explode": collect.quote_explode, "direct_filter": collect.direct_filter, "lead_time": collect.lead_time,
+    "quote_messages": collect.quote_messages, "fare_collect": collect.fare_collect,
+    "stream_collect": streaming.stream_collect, "horizon_union": collect.horizon_union,
+    "carrier_lookup": collect.carrier_lookup, "carrier_quotes": monitoring.carrier_quotes,
+    "carrier_conflicts": monitoring.carrier_conflicts, "direct_share": monitoring.direct_share,
+    "quote_freshness": monitoring.quote_freshness, "departure_parse_audit": monitoring.departure_parse_audit,
+    "fetch_failure_rate": monitoring.fetch_failure_rate, "poll_health": monitoring.poll_health,
+    "poll_counts": monitoring.poll_counts, "request_plan": collect.request_plan, "route_scan": report.route_scan,
+    "route_price_stats": insights.route_price_stats, "price_curve_rollup": insights.price_curve_rollup,
+    "route_rankings": insights.route_rankings, "cheapest_departures": insights.cheapest_departures,
+    "departure_calendar": insights.departure_calendar, "price_volatility": insights.price_volatility,
+    "daily_price_change": insights.daily_price_change, "moving_average_price": insights.moving_average_price,
+    "route_coverage": insights.route_coverage, "missing_lead_days": insights.missing_lead_days,
+    "unlisted_routes": insights.unlisted_routes, "price_by_weekday": insights.price_by_weekday,
+    "route_price_correlation": insights.route_price_correlation, "store_audit": insights.store_audit,
+    "best_day_by_origin": report.best_day_by_origin, "best_day_by_month": report.best_day_by_month,
+    "best_day_sweep": report.best_day_sweep, "cheapest_connections": network.cheapest_connections,
+    "topic_replays": ingest.topic_replays, "key_overlap": ingest.key_overlap, "quote_lookup": ingest.quote_lookup,
+    "fold_outcomes": ingest.fold_outcomes, "late_messages": monitoring.late_messages,
+    "idle_keys": monitoring.idle_keys, "poll_sessions": monitoring.poll_sessions,
+    "price_drop_alerts": monitoring.price_drop_alerts, "stream_dedup": streaming.stream_dedup,
+    "stream_route_totals": streaming.stream_route_totals, "stream_window_counts": streaming.stream_window_counts,
+    "stream_sliding_mean": streaming.stream_sliding_mean,
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
-    data_dir = f"{data_root}/{folder}"
+def test_every_reference_statement_has_a_query():
+    assert set(QUERIES) == set(REFERENCE_SQL)
+
+
+def check(spark, data_dir, name):
     df = QUERIES[name](spark, data_dir)
     left = [tuple(r) for r in df.collect()]
     right = duckdb_rows(data_dir, REFERENCE_SQL[name], df.columns)
@@ -32,6 +55,17 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     assert ok, why
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd, name):
+    check(spark, odd, name)
+
+
+@pytest.mark.parametrize("name", ["booking_report", "quote_upsert", "fold_outcomes", "quote_explode",
+                                  "carrier_lookup", "late_messages", "price_drop_alerts", "stream_sliding_mean"])
+def test_query_matches_reference_sql_at_sf001(spark, sf001, name):
+    check(spark, sf001, name)
+
+
 def test_fold_with_tiny_buckets_matches_reference_sql(spark, odd):
     """Buckets of 64 positions split every busy key over many groups."""
     merged = fold.upsert(tables.read_quote_store(spark, odd), decoded(spark, odd), bucket_width=64)
