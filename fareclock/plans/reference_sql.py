@@ -602,6 +602,53 @@ FROM dat d JOIN route_list r USING (origin, destination), (SELECT unnest(range(2
 GROUP BY r.route_rank, window_start"""
 
 
+MESSAGE_REJECTS_SQL = """
+WITH t AS (SELECT DISTINCT seq, produced_at, record_value FROM quote_topic),
+shaped AS (
+  SELECT *, coalesce(CASE WHEN json_valid(record_value) AND NOT starts_with(record_value, chr(65279))
+                     THEN json_type(record_value) = 'OBJECT' END, false) AS is_obj FROM t
+),
+typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(record_value, '$.query_date') END AS tq,
+    CASE WHEN is_obj THEN json_type(record_value, '$.days_to_departure') END AS td,
+    CASE WHEN is_obj THEN json_type(record_value, '$.origin') END AS tor,
+    CASE WHEN is_obj THEN json_type(record_value, '$.destination') END AS tde,
+    CASE WHEN is_obj THEN json_type(record_value, '$.min_price') END AS tp,
+    CASE WHEN is_obj THEN json_type(record_value, '$.unique_count') END AS tu,
+    CASE WHEN is_obj THEN json_type(record_value, '$.cached_timestamp') END AS tc,
+    CASE WHEN is_obj THEN TRY_CAST(json_extract(record_value, '$.days_to_departure') AS INTEGER) END AS dv,
+    CASE WHEN is_obj THEN TRY_CAST(json_extract(record_value, '$.unique_count') AS INTEGER) END AS uv
+  FROM shaped
+),
+reasoned AS (
+  SELECT seq, produced_at, record_value,
+    CASE WHEN record_value IS NULL THEN 'null_value'
+         WHEN NOT is_obj THEN 'not_json'
+         WHEN coalesce(tq, 'NULL') = 'NULL' OR coalesce(td, 'NULL') = 'NULL' OR coalesce(tor, 'NULL') = 'NULL'
+           OR coalesce(tde, 'NULL') = 'NULL' OR coalesce(tp, 'NULL') = 'NULL' OR coalesce(tu, 'NULL') = 'NULL'
+           THEN 'missing_field'
+         WHEN NOT (tq = 'VARCHAR' AND tor = 'VARCHAR' AND tde = 'VARCHAR'
+                   AND td IN ('BIGINT', 'UBIGINT') AND dv IS NOT NULL AND tu IN ('BIGINT', 'UBIGINT') AND uv IS NOT NULL
+                   AND tp IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND (tc IS NULL OR tc IN ('VARCHAR', 'NULL')))
+           THEN 'bad_type' END AS reason
+  FROM typed
+)
+SELECT seq, produced_at, reason, record_value FROM reasoned WHERE reason IS NOT NULL"""
+
+FARE_ANOMALIES_SQL = f"""WITH {_DECODED},
+listed AS (
+  SELECT d.*, r.route_rank FROM decoded d JOIN route_list r USING (origin, destination)
+  WHERE d.days_to_departure BETWEEN 1 AND 30
+),
+med AS (SELECT route_rank, days_to_departure, median(min_price) AS median_price FROM listed GROUP BY ALL),
+dev AS (SELECT l.*, m.median_price, abs(l.min_price - m.median_price) AS dv FROM listed l JOIN med m USING (route_rank, days_to_departure)),
+mad AS (SELECT route_rank, days_to_departure, median(dv) AS mad FROM dev GROUP BY ALL)
+SELECT seq, route_rank, days_to_departure, min_price, median_price, mad, dv / mad AS score
+FROM dev JOIN mad USING (route_rank, days_to_departure)
+WHERE mad > 0 AND dv / mad > 5"""
+
+
 # Every reference statement, by the query it checks. Jobs that write and
 # read back, and streams run to completion, share their batch statement.
 REFERENCE_SQL = {
@@ -668,4 +715,6 @@ REFERENCE_SQL = {
     "stream_route_totals": STREAM_ROUTE_TOTALS_SQL,
     "stream_window_counts": STREAM_WINDOW_COUNTS_SQL,
     "stream_sliding_mean": STREAM_SLIDING_MEAN_SQL,
+    "message_rejects": MESSAGE_REJECTS_SQL,
+    "fare_anomalies": FARE_ANOMALIES_SQL,
 }

@@ -4,7 +4,7 @@ import pytest
 
 from compare import duckdb_rows, same_rows
 from fareclock.operators import fold
-from fareclock.plans import collect, ingest, insights, monitoring, network, report
+from fareclock.plans import collect, ingest, insights, learning, monitoring, network, report
 from fareclock.plans.common import decoded
 from fareclock.plans.reference_sql import REFERENCE_SQL
 from fareclock.sources import tables
@@ -40,6 +40,7 @@ QUERIES = {
     "price_drop_alerts": monitoring.price_drop_alerts, "stream_dedup": streaming.stream_dedup,
     "stream_route_totals": streaming.stream_route_totals, "stream_window_counts": streaming.stream_window_counts,
     "stream_sliding_mean": streaming.stream_sliding_mean,
+    "message_rejects": ingest.message_rejects, "fare_anomalies": learning.fare_anomalies,
 }
 
 
