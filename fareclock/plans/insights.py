@@ -251,3 +251,14 @@ def sampled_price_curve(spark: SparkSession, data_dir: str, fraction: float = 0.
     sample = merged_table(spark, data_dir).sample(fraction=fraction, seed=seed)
     curve = analysis.price_curve(analysis.scan_routes(sample, tables.read_route_list(spark, data_dir)))
     return curve.select("route_rank", "origin", "destination", "days_to_departure", "avg_price", "n_rows")
+
+
+def fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily fare index: per query date, the plain mean fare over all
+    watched routes at lead days 1..30, the rows behind it and how many
+    routes were quoted that day."""
+    return _in_days(watched(spark, data_dir)).groupBy("query_date").agg(
+        F.avg(_price()).alias("avg_price"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("route_rank").alias("n_routes"),
+    )

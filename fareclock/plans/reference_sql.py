@@ -649,6 +649,25 @@ FROM dev JOIN mad USING (route_rank, days_to_departure)
 WHERE mad > 0 AND dv / mad > 5"""
 
 
+REJECT_SUMMARY_SQL = (
+    "WITH rejects AS (" + MESSAGE_REJECTS_SQL.strip() + "),\n" + _RESPONSES + """
+SELECT source, reason, count(*) AS n_rejected FROM (
+  SELECT 'quote_topic' AS source, reason FROM rejects
+  UNION ALL SELECT 'fare_responses', reject_reason FROM parsed WHERE reject_reason IS NOT NULL
+) GROUP BY source, reason"""
+)
+
+BEST_DAY_BY_WEEKDAY_SQL = _UPSERT_CHAIN + _by(
+    "CAST(isodow(CAST(query_date AS DATE) + days_to_departure) AS INTEGER)",
+    f"(SELECT * FROM scan WHERE {_DAYS} AND {_REAL_DATE.format(d='query_date')})",
+) + """
+SELECT g AS departure_weekday, best_day, total_rows FROM g_best WHERE k = 1"""
+
+FARE_INDEX_SQL = _UPSERT_CHAIN + f"""
+SELECT query_date, avg(CAST(min_price AS DOUBLE)) AS avg_price, count(*) AS n_rows, count(DISTINCT route_rank) AS n_routes
+FROM scan WHERE {_DAYS} GROUP BY query_date"""
+
+
 # Every reference statement, by the query it checks. Jobs that write and
 # read back, and streams run to completion, share their batch statement.
 REFERENCE_SQL = {
@@ -717,4 +736,7 @@ REFERENCE_SQL = {
     "stream_sliding_mean": STREAM_SLIDING_MEAN_SQL,
     "message_rejects": MESSAGE_REJECTS_SQL,
     "fare_anomalies": FARE_ANOMALIES_SQL,
+    "reject_summary": REJECT_SUMMARY_SQL,
+    "best_day_by_weekday": BEST_DAY_BY_WEEKDAY_SQL,
+    "fare_index": FARE_INDEX_SQL,
 }

@@ -41,6 +41,8 @@ QUERIES = {
     "stream_route_totals": streaming.stream_route_totals, "stream_window_counts": streaming.stream_window_counts,
     "stream_sliding_mean": streaming.stream_sliding_mean,
     "message_rejects": ingest.message_rejects, "fare_anomalies": learning.fare_anomalies,
+    "reject_summary": monitoring.reject_summary, "best_day_by_weekday": report.best_day_by_weekday,
+    "fare_index": insights.fare_index,
 }
 
 
