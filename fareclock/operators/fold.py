@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareclock.operators.ordered import with_previous
 from fareclock.schemas import KEY
 
 # Log positions per fold group; bounds the rows any one window task holds.
@@ -158,33 +159,14 @@ def upsert(table: DataFrame, messages: DataFrame, bucket_width: int = DEFAULT_BU
     return fold_elements(elements, bucket_width)
 
 
-def with_previous_cache_time(elements: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``prev_ct`` (the previous element's cache time in key order) and
-    ``is_first`` to every element, without putting a whole key in one task."""
-    group = KEY + ["_bucket"]
-    e = _bucketed(elements, bucket_width)
-    in_order = Window.partitionBy(*group).orderBy("_ord")
-    e = e.withColumn("_pos", F.row_number().over(in_order)).withColumn("_prev", F.lag("ct").over(in_order))
-    tails = e.groupBy(*group).agg(F.max_by("ct", "_ord").alias("_last_ct"))
-    by_bucket = Window.partitionBy(*KEY).orderBy("_bucket")
-    tails = tails.select(
-        *group,
-        F.lag("_last_ct").over(by_bucket).alias("_bprev"),
-        F.row_number().over(by_bucket).alias("_bpos"),
-    )
-    e = e.join(tails, group)
-    opens = F.col("_pos") == 1
-    return e.withColumn("is_first", opens & (F.col("_bpos") == 1)).withColumn(
-        "prev_ct", F.when(opens, F.col("_bprev")).otherwise(F.col("_prev"))
-    ).drop("_ord", "_bucket", "_pos", "_prev", "_bprev", "_bpos")
-
-
 def classify_outcomes(table: DataFrame, messages: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Label each message an ``insert`` (first element of its key), a
     ``reset`` (repeats the previous element's cache time) or a ``blend``."""
     fresh = drop_replays(messages, table)
-    elements = stored_elements(table).unionByName(message_elements(fresh))
-    marked = with_previous_cache_time(elements, bucket_width).where(F.col("seq").isNotNull())
+    elements = stored_elements(table).unionByName(message_elements(fresh)).withColumn(
+        "_ord", F.coalesce(F.col("seq"), F.lit(_FIRST))
+    )
+    marked = with_previous(elements, KEY, "_ord", ["ct"], bucket_width).where(F.col("seq").isNotNull())
     outcome = (
         F.when(F.col("is_first"), F.lit("insert"))
         .when(F.col("ct").eqNullSafe(F.col("prev_ct")), F.lit("reset"))

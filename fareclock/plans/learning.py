@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from fareclock.functions.timeparse import is_real_date, real_date
 from fareclock.operators import analysis
-from fareclock.operators.ordered import exact_median
-from fareclock.operators.ordered_suffix import with_count_after, with_min_after
+from fareclock.operators.ordered import exact_median, with_count_after, with_min_after
 from fareclock.operators.sizing import bounded_broadcast, materialized_broadcast
 from fareclock.plans.common import decoded, merged_table
 from fareclock.sources import tables
@@ -92,30 +91,31 @@ def curve_clusters(spark: SparkSession, data_dir: str, k_max: int = 4, days: int
         return vectors.select("route_rank", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance")).limit(0)
     k = min(k_max, n)
     if k == 1:
-        members = vectors
-        centroids = [members.agg(F.array(*[F.avg(F.col("v")[i]) for i in range(days)])).first()[0]]
+        centroids = [vectors.agg(F.array(*[F.avg(F.col("v")[i]) for i in range(days)])).first()[0]]
     else:
         model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(
             vectors.withColumn("features", array_to_vector("v"))
         )
         centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
+    # Lloyd rounds on Spark until no route changes cluster. Only the k
+    # centroids (k <= 4 vectors of 30 numbers) and the per-route labels of
+    # the size-checked watch list come back to the driver each round.
     previous = None
     for _ in range(max_rounds):
-        assigned = _assign(vectors, centroids).cache()
-        labels = {r[0]: r[1] for r in assigned.select("route_rank", "cluster_id").collect()}
+        assigned = _assign(vectors, centroids).persist()
+        labels = dict(assigned.select("route_rank", "cluster_id").collect())
         means = assigned.groupBy("cluster_id").agg(F.array(*[F.avg(F.col("v")[i]) for i in range(days)]).alias("c"))
         found = {r[0]: list(r[1]) for r in means.collect()}
+        assigned.unpersist()
         if len(found) < k:
             break
         centroids = [found[i] for i in range(k)]
         if labels == previous:
             break
         previous = labels
-    result = _assign(vectors, centroids).select(
+    return _assign(vectors, centroids).select(
         "route_rank", F.col("cluster_id").cast("int").alias("cluster_id"), "distance"
     )
-    return result
 
 
 def _test_split(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
