@@ -143,16 +143,22 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/quarantine")
 
 
-def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish decoded messages as keyed records; each key's records are kept
-    together and in seq order by range-partitioning on (record_key, seq),
-    which also splits a hot key over several files instead of one."""
-    run = new_run_folder(spark, "message_publish")
-    records = messages.encode_records(decoded(spark, data_dir)).withColumn("produced_at", F.current_timestamp())
+def publish_messages(msgs: DataFrame, topic_dir: str, mode: str = "overwrite") -> None:
+    """Write decoded messages as keyed JSON records to a topic folder. Each
+    key's records are kept together and in seq order by range-partitioning on
+    (record_key, seq) and sorting within files, which also splits a hot key
+    over several consecutive files instead of one."""
+    records = messages.encode_records(msgs).withColumn("produced_at", F.current_timestamp())
     (
         records.repartitionByRange("record_key", "seq")
         .sortWithinPartitions("record_key", "seq")
-        .write.mode("overwrite")
-        .parquet(f"{run}/topic")
+        .write.mode(mode)
+        .parquet(topic_dir)
     )
+
+
+def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the decoded topic to a fresh topic folder and read it back."""
+    run = new_run_folder(spark, "message_publish")
+    publish_messages(decoded(spark, data_dir), f"{run}/topic")
     return folders.read_topic(spark, f"{run}/topic").select("seq", "record_key", "record_value")
