@@ -19,11 +19,15 @@ DEFAULT_TIMEFRAME = 30
 ROUTE = ["route_rank", "origin", "destination"]
 
 
+def watch_list(routes: DataFrame) -> DataFrame:
+    """The (origin, destination, route_rank) list, broadcast once its size is checked."""
+    return bounded_broadcast(routes.select("origin", "destination", "route_rank"))
+
+
 def scan_routes(table: DataFrame, routes: DataFrame) -> DataFrame:
     """Quote rows whose (origin, destination) exactly equal a watched route,
     tagged with the route's rank. All lead days are kept."""
-    watch = bounded_broadcast(routes.select("origin", "destination", "route_rank"))
-    return table.join(watch, ["origin", "destination"])
+    return table.join(watch_list(routes), ["origin", "destination"])
 
 
 def price_curve(scanned: DataFrame, timeframe: int = DEFAULT_TIMEFRAME, by: list | None = None) -> DataFrame:

@@ -15,17 +15,13 @@ from fareclock.sources import tables
 DAYS = (1, 30)
 
 
-def _in_days(df: DataFrame) -> DataFrame:
-    return df.where(F.col("days_to_departure").between(*DAYS))
-
-
 def _price():
     return F.col("min_price").cast("double")
 
 
 def route_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread, centre and coverage of each watched route's fares, days 1..30."""
-    return _in_days(watched(spark, data_dir)).groupBy("route_rank").agg(
+    return watched(spark, data_dir, DAYS).groupBy("route_rank").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(_price()).alias("low_price"),
         F.max(_price()).alias("high_price"),
@@ -39,7 +35,7 @@ def route_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_curve_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price curve per route, per origin, per day over all routes, and
     overall, as one grouping-sets aggregate (a single pass)."""
-    rows = _in_days(watched(spark, data_dir))
+    rows = watched(spark, data_dir, DAYS)
     sets = [
         [F.col("origin"), F.col("destination"), F.col("days_to_departure")],
         [F.col("origin"), F.col("days_to_departure")],
@@ -63,13 +59,18 @@ def route_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched routes ranked by the price of their cheapest lead day; equal
     prices share a rank. One row per watched route, so the ranking window
     holds at most the (size-checked) route list."""
-    _, winners, _ = analysis.recommend(merged_table(spark, data_dir), tables.read_route_list(spark, data_dir))
+    curve = analysis.price_curve(watched(spark, data_dir, DAYS))
+    winners = analysis.route_best_day(curve)
     return winners.select(
         "route_rank", "origin", "destination", "best_day", "best_avg_price",
         F.rank().over(Window.orderBy("best_avg_price")).cast("int").alias("price_rank"),
     )
 
 
+# Lead days of 0 or more: a departure on or after the query date.
+AHEAD = (0, 2**31 - 1)
+
+
 def _with_departure(df: DataFrame) -> DataFrame:
     return df.where((F.col("days_to_departure") >= 0) & is_real_date(F.col("query_date"))).withColumn(
         "departure_date", F.date_add(real_date(F.col("query_date")), F.col("days_to_departure"))
@@ -78,7 +79,7 @@ def _with_departure(df: DataFrame) -> DataFrame:
 
 def cheapest_departures(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Per watched route, the five departure dates with the lowest fare seen."""
-    per_date = _with_departure(watched(spark, data_dir)).groupBy("route_rank", "departure_date").agg(
+    per_date = _with_departure(watched(spark, data_dir, AHEAD)).groupBy("route_rank", "departure_date").agg(
         F.min("min_price").alias("lowest_price")
     )
     ranked = per_date.withColumn(
@@ -95,7 +96,7 @@ def departure_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watched route and departure date: the lowest fare, the latest lead
     day it was seen at, and the rows for that date."""
     lowest = F.min(F.struct(F.col("min_price"), (-F.col("days_to_departure")).alias("neg_day")))
-    per_date = _with_departure(watched(spark, data_dir)).groupBy("route_rank", "departure_date").agg(
+    per_date = _with_departure(watched(spark, data_dir, AHEAD)).groupBy("route_rank", "departure_date").agg(
         lowest.alias("_low"), F.count(F.lit(1)).alias("n_rows")
     )
     return per_date.select(
@@ -108,7 +109,7 @@ def departure_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a route's fare for one lead day moves across query dates."""
-    stats = _in_days(watched(spark, data_dir)).groupBy("route_rank", "days_to_departure").agg(
+    stats = watched(spark, data_dir, DAYS).groupBy("route_rank", "days_to_departure").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(_price()).alias("avg_price"),
         F.stddev_samp(_price()).alias("std_price"),
@@ -117,7 +118,7 @@ def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _in_days(watched(spark, data_dir)).groupBy("route_rank", "query_date").agg(
+    return watched(spark, data_dir, DAYS).groupBy("route_rank", "query_date").agg(
         F.avg(_price()).alias("avg_price"), F.sum(_price()).alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
 
@@ -168,7 +169,7 @@ def missing_lead_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead days 1..30 for which a watched route has no merged quote."""
     routes = tables.read_route_list(spark, data_dir)
     grid = routes.select("route_rank", F.explode(F.sequence(F.lit(DAYS[0]), F.lit(DAYS[1]))).alias("days_to_departure"))
-    seen = _in_days(watched(spark, data_dir)).select("route_rank", "days_to_departure").distinct()
+    seen = watched(spark, data_dir, DAYS).select("route_rank", "days_to_departure").distinct()
     return grid.join(seen, ["route_rank", "days_to_departure"], "left_anti")
 
 
@@ -183,7 +184,7 @@ def unlisted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per watched route and weekday of departure (1 = Monday)."""
-    rows = _in_days(watched(spark, data_dir)).where(is_real_date(F.col("query_date")))
+    rows = watched(spark, data_dir, DAYS).where(is_real_date(F.col("query_date")))
     rows = rows.withColumn(
         "departure_weekday",
         (F.weekday(F.date_add(real_date(F.col("query_date")), F.col("days_to_departure"))) + 1).cast("int"),
@@ -257,7 +258,7 @@ def fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily fare index: per query date, the plain mean fare over all
     watched routes at lead days 1..30, the rows behind it and how many
     routes were quoted that day."""
-    return _in_days(watched(spark, data_dir)).groupBy("query_date").agg(
+    return watched(spark, data_dir, DAYS).groupBy("query_date").agg(
         F.avg(_price()).alias("avg_price"),
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("route_rank").alias("n_routes"),

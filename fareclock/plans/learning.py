@@ -14,15 +14,14 @@ from fareclock.functions.timeparse import is_real_date, real_date
 from fareclock.operators import analysis
 from fareclock.operators.ordered import exact_median, with_count_after, with_min_after
 from fareclock.operators.sizing import bounded_broadcast, materialized_broadcast
-from fareclock.plans.common import decoded, merged_table
+from fareclock.plans.common import decoded, watched
 from fareclock.sources import tables
 
 TEST_DAYS = 14
 
 
 def _curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    curve, _, _ = analysis.recommend(merged_table(spark, data_dir), tables.read_route_list(spark, data_dir))
-    return curve
+    return analysis.price_curve(watched(spark, data_dir, (1, analysis.DEFAULT_TIMEFRAME)))
 
 
 def fit_non_increasing(days: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -54,4 +54,5 @@ def cheapest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheapest way between any two places using up to three quoted routes.
     The edge table (one row per distinct route) is cached and size-checked
     once, then broadcast into the path joins when small."""
-    return cheapest_paths(materialized_broadcast(route_edges(merged_table(spark, data_dir))))
+    table = merged_table(spark, data_dir, (1, 30))
+    return cheapest_paths(materialized_broadcast(route_edges(table)))
