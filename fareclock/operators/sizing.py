@@ -45,9 +45,12 @@ def with_global_position(df: DataFrame, order_cols: list, name: str = "position"
     The rows are range-partitioned by a sort; each row's index inside its sort
     partition comes from ``monotonically_increasing_id`` and the partition's
     offset from a per-partition count (one row per partition, a proven bound),
-    so no single task ever sees all rows.
+    so no single task ever sees all rows. The sorted rows are checkpointed to
+    the session's checkpoint folder first: the counts and the rows then come
+    from one materialized copy, never from two sorts whose sampled range
+    bounds could differ, and a lost executor cannot change them either.
     """
-    ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
