@@ -5,6 +5,8 @@ most 30 points ever reach pandas."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,33 +26,28 @@ def _curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.price_curve(watched(spark, data_dir, (1, analysis.DEFAULT_TIMEFRAME)))
 
 
-def fit_non_increasing(days: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weighted least-squares fit that never rises with more days ahead (pool
-    adjacent violators); inputs sorted by day."""
-    blocks: list[list[float]] = []
-    for y, w in zip(values, weights):
-        blocks.append([float(y), float(w), 1])
-        while len(blocks) > 1 and blocks[-2][0] < blocks[-1][0]:
-            v2, w2, c2 = blocks.pop()
-            v1, w1, c1 = blocks.pop()
-            blocks.append([(v1 * w1 + v2 * w2) / (w1 + w2), w1 + w2, c1 + c2])
-    return np.concatenate([np.full(int(c), v) for v, _, c in blocks]) if blocks else np.array([])
-
-
-def _isotonic_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("days_to_departure")
-    fitted = fit_non_increasing(
-        pdf["days_to_departure"].to_numpy(), pdf["avg_price"].to_numpy(), pdf["n_rows"].to_numpy()
-    )
-    return pdf.assign(fitted_price=fitted)[["route_rank", "days_to_departure", "avg_price", "fitted_price"]]
-
-
 def isotonic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watched route's price curve smoothed to never rise with lead day.
-    One pandas call per route over at most 30 curve points."""
+    """Each watched route's price curve smoothed to never rise with lead day:
+    the weighted (by rows) least-squares fit by pooling adjacent violators.
+    One pandas call per route over at most 30 curve points. The per-route
+    function is self-contained, so workers need only numpy and pandas."""
+
+    def fit_route(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("days_to_departure")
+        blocks: list[list[float]] = []
+        for y, w in zip(pdf["avg_price"].to_numpy(), pdf["n_rows"].to_numpy()):
+            blocks.append([float(y), float(w), 1])
+            # A later day may not be dearer than an earlier one: pool them.
+            while len(blocks) > 1 and blocks[-2][0] < blocks[-1][0]:
+                v2, w2, c2 = blocks.pop()
+                v1, w1, c1 = blocks.pop()
+                blocks.append([(v1 * w1 + v2 * w2) / (w1 + w2), w1 + w2, c1 + c2])
+        fitted = np.concatenate([np.full(int(c), v) for v, _, c in blocks]) if blocks else np.array([])
+        return pdf.assign(fitted_price=fitted)[["route_rank", "days_to_departure", "avg_price", "fitted_price"]]
+
     curve = _curve(spark, data_dir).select("route_rank", "days_to_departure", "avg_price", "n_rows")
     return curve.groupBy("route_rank").applyInPandas(
-        _isotonic_group, "route_rank int, days_to_departure int, avg_price double, fitted_price double"
+        fit_route, "route_rank int, days_to_departure int, avg_price double, fitted_price double"
     )
 
 
@@ -117,14 +114,16 @@ def curve_clusters(spark: SparkSession, data_dir: str, k_max: int = 4, days: int
     )
 
 
-def _test_split(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _test_split(msgs: DataFrame):
+    """Split messages into training rows and the last 14 query dates; also
+    return the last query date of each part."""
     msgs = msgs.withColumn("_qd", real_date(F.col("query_date")))
     last = msgs.agg(F.max("_qd")).first()[0]
     if last is None:
-        return msgs.limit(0), msgs.limit(0)
-    cutoff = F.date_sub(F.lit(last), TEST_DAYS - 1)
-    is_test = F.coalesce(F.col("_qd") >= cutoff, F.lit(False))
-    return msgs.where(~is_test), msgs.where(is_test)
+        return msgs.limit(0), msgs.limit(0), None, None
+    cutoff = last - dt.timedelta(days=TEST_DAYS - 1)
+    is_test = F.coalesce(F.col("_qd") >= F.lit(cutoff), F.lit(False))
+    return msgs.where(~is_test), msgs.where(is_test), cutoff - dt.timedelta(days=1), last
 
 
 def _listed_messages(spark: SparkSession, data_dir: str, max_day: int) -> DataFrame:
@@ -138,7 +137,7 @@ def price_forecast(spark: SparkSession, data_dir: str, min_support: int = 3) ->
     """Predict each fare of the last 14 query dates from the earlier ones: the
     training mean for the same route and lead day when it has enough support,
     else the route's training mean. Fitting is two grouped aggregates."""
-    train, test = _test_split(_listed_messages(spark, data_dir, 60))
+    train, test, _, _ = _test_split(_listed_messages(spark, data_dir, 60))
     by_day = train.groupBy("route_rank", "days_to_departure").agg(
         F.avg("min_price").alias("_day_mean"), F.count(F.lit(1)).alias("_day_n")
     )
@@ -151,7 +150,7 @@ def price_forecast(spark: SparkSession, data_dir: str, min_support: int = 3) ->
     return scored.select("seq", pred.cast("double").alias("predicted_price"))
 
 
-def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17, rounds: int = 20) -> DataFrame:
     """Probability that a later quote for the same route and departure date is
     cheaper. Labels come from a suffix minimum in log order. Features: the
     lead day, the fare relative to its route and lead day's training mean,
@@ -166,7 +165,9 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame
 
     msgs = _listed_messages(spark, data_dir, 60).where(is_real_date(F.col("query_date")))
     msgs = msgs.withColumn("departure_date", F.date_add(real_date(F.col("query_date")), F.col("days_to_departure")))
-    train, test = _test_split(msgs)
+    # Five branches read these rows: decode them once into the checkpoint folder.
+    msgs = msgs.checkpoint(eager=True)
+    train, test, train_last, test_last = _test_split(msgs)
     keys = ["origin", "destination", "departure_date"]
     train = with_count_after(train, keys, "seq", "f_later")
     test = with_count_after(test, keys, "seq", "f_later")
@@ -186,9 +187,8 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame
         (F.count(F.lit(1)) / F.countDistinct("query_date")).alias("_per_day"),
     )
 
-    def features(df: DataFrame) -> DataFrame:
+    def features(df: DataFrame, last) -> DataFrame:
         # Quote days left before the split's last query date and before departure.
-        last = df.agg(F.max("_qd")).first()[0]
         tail = F.datediff(F.lit(last), F.col("_qd")) if last is not None else F.lit(0)
         df = df.withColumn("f_tail", tail.cast("double")).withColumn(
             "f_left", F.least(F.col("days_to_departure") - 1, tail).cast("double")
@@ -209,8 +209,11 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame
         inputCols=["f_ratio", "f_ahead", "f_ahead_n", "f_days", "f_per_day", "f_tail", "f_left", "f_later"],
         outputCol="features", handleInvalid="keep",
     )
-    model = GBTClassifier(maxIter=40, maxDepth=4, seed=seed).fit(assembler.transform(features(labelled)))
-    scored = model.transform(assembler.transform(features(test)))
+    # Boosting passes over its input many times: build the features once.
+    training = assembler.transform(features(labelled, train_last)).persist()
+    model = GBTClassifier(maxIter=rounds, maxDepth=4, seed=seed).fit(training)
+    training.unpersist()
+    scored = model.transform(assembler.transform(features(test, test_last)))
     return scored.select("seq", vector_to_array("probability")[1].alias("p_drop"))
 
 

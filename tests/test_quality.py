@@ -82,7 +82,8 @@ def test_curve_clusters_laws(spark, sf001):
 def _test_rows(spark, data_dir):
     from fareclock.plans.learning import _listed_messages, _test_split
 
-    return _test_split(_listed_messages(spark, data_dir, 60))
+    train, test, _, _ = _test_split(_listed_messages(spark, data_dir, 60))
+    return train, test
 
 
 def test_price_forecast_beats_route_mean(spark, sf001):
