@@ -10,9 +10,14 @@ from fareclock.plans import learning, report, sketches
 from fareclock.plans.common import decoded, watched
 
 
-def test_approx_distinct_keys_within_five_percent(spark, sf001):
-    got = {(r.origin, r.destination): r for r in sketches.approx_distinct_keys(spark, sf001).collect()}
-    exact = decoded(spark, sf001).groupBy("origin", "destination").agg(
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_approx_distinct_keys_within_five_percent(spark, tables_dir):
+    got = {(r.origin, r.destination): r for r in sketches.approx_distinct_keys(spark, tables_dir).collect()}
+    exact = decoded(spark, tables_dir).groupBy("origin", "destination").agg(
         F.countDistinct("query_date", "days_to_departure").alias("k"), F.count(F.lit(1)).alias("n")
     ).collect()
     for r in exact:
@@ -21,12 +26,12 @@ def test_approx_distinct_keys_within_five_percent(spark, sf001):
         assert abs(g.est_keys - r.k) <= 0.05 * r.k
 
 
-def test_price_quantiles_are_rank_exact_within_one_percent(spark, sf001):
-    rows = watched(spark, sf001).where(F.col("days_to_departure").between(1, 30))
+def test_price_quantiles_are_rank_exact_within_one_percent(spark, tables_dir):
+    rows = watched(spark, tables_dir).where(F.col("days_to_departure").between(1, 30))
     prices = {}
     for r in rows.select("route_rank", F.col("min_price").cast("double").alias("p")).collect():
         prices.setdefault(r.route_rank, []).append(r.p)
-    for r in sketches.approx_price_quantiles(spark, sf001).collect():
+    for r in sketches.approx_price_quantiles(spark, tables_dir).collect():
         values = np.array(prices[r.route_rank])
         n = len(values)
         assert r.n_rows == n
@@ -36,10 +41,10 @@ def test_price_quantiles_are_rank_exact_within_one_percent(spark, sf001):
             assert (values < v).sum() <= (q + 0.01) * n
 
 
-def test_heavy_routes_law(spark, sf001):
-    counts = decoded(spark, sf001).groupBy("origin", "destination").count().collect()
+def test_heavy_routes_law(spark, tables_dir):
+    counts = decoded(spark, tables_dir).groupBy("origin", "destination").count().collect()
     total = sum(r["count"] for r in counts)
-    got = {(r.origin, r.destination): r.est_messages for r in sketches.heavy_routes(spark, sf001).collect()}
+    got = {(r.origin, r.destination): r.est_messages for r in sketches.heavy_routes(spark, tables_dir).collect()}
     for r in counts:
         key, share = (r.origin, r.destination), r["count"] / total
         if share >= 0.05:
@@ -50,9 +55,9 @@ def test_heavy_routes_law(spark, sf001):
             assert abs(got[key] - r["count"]) <= 0.005 * total
 
 
-def test_isotonic_curve_is_non_increasing_and_pooled(spark, sf001):
-    fitted = learning.isotonic_curve(spark, sf001).toPandas()
-    curve = report.price_curve(spark, sf001).toPandas()
+def test_isotonic_curve_is_non_increasing_and_pooled(spark, tables_dir):
+    fitted = learning.isotonic_curve(spark, tables_dir).toPandas()
+    curve = report.price_curve(spark, tables_dir).toPandas()
     merged = fitted.merge(curve, on=["route_rank", "days_to_departure", "avg_price"])
     assert len(merged) == len(curve) == len(fitted)
     for _, g in merged.sort_values("days_to_departure").groupby("route_rank"):
@@ -63,9 +68,9 @@ def test_isotonic_curve_is_non_increasing_and_pooled(spark, sf001):
             assert mean == pytest.approx(value, rel=1e-9)
 
 
-def test_curve_clusters_laws(spark, sf001):
-    got = learning.curve_clusters(spark, sf001).toPandas()
-    curve = report.price_curve(spark, sf001).toPandas()
+def test_curve_clusters_laws(spark, tables_dir):
+    got = learning.curve_clusters(spark, tables_dir).toPandas()
+    curve = report.price_curve(spark, tables_dir).toPandas()
     full = curve.groupby("route_rank").filter(lambda g: len(g) == 30)
     vecs = {rank: (g.sort_values("days_to_departure")["avg_price"] / g["avg_price"].mean()).to_numpy()
             for rank, g in full.groupby("route_rank")}
