@@ -1,5 +1,6 @@
 from fareclock.operators import analysis
 
+# Made-up routes and stored fares for the tests.
 ROUTES = [("ATL", "LAX", 0), ("ATL", "ORD", 1), ("ATL", "DFW", 2), ("ATL", "DEN", 3),
           ("ATL", "JFK", 4), ("ATL", "SFO", 5), ("ATL", "SEA", 6), ("ATL", "LAS", 7)]
 ROWS = [("ATL", "LAX", 7, 100.0, 9), ("ATL", "LAX", 7, 200.0, 1), ("ATL", "LAX", 14, 140.0, 1),

@@ -29,6 +29,7 @@ def messages_df(spark, seqs, key=("2024-01-01", 7, "ATL", "LAX")):
     return spark.createDataFrame(rows, MESSAGE)
 
 
+# Made-up message streams for one key:
 # (messages as price, count, timestamp) -> (price, count, timestamp)
 CASES = {
     "insert": ([(100, 1, "A")], (100, 1, "A")),
