@@ -222,12 +222,11 @@ def route_price_correlation(spark: SparkSession, data_dir: str, min_dates: int =
     )
 
 
-def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stored quote rows breaking each expectation, zero counts included."""
-    watch = bounded_broadcast(
-        tables.read_route_list(spark, data_dir).select("origin", "destination", F.lit(True).alias("_listed"))
-    )
-    store = tables.read_quote_store(spark, data_dir).join(watch, ["origin", "destination"], "left")
+def audit_quotes(table: DataFrame, routes: DataFrame) -> DataFrame:
+    """Count quote rows breaking each expectation of the quote table, zero
+    counts included: one aggregate pass, then the counts unpivoted."""
+    watch = bounded_broadcast(routes.select("origin", "destination", F.lit(True).alias("_listed")))
+    rows = table.join(watch, ["origin", "destination"], "left")
     d = F.col("days_to_departure")
     price = F.col("min_price")
     rules = [
@@ -239,13 +238,24 @@ def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ("bad_price", price.isNull() | F.isnan(price) | (price <= 0)),
         ("bad_query_date", ~is_real_date(F.col("query_date"))),
     ]
-    counts = store.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules])
+    counts = rows.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules])
     stacked = ", ".join(f"'{name}', `{name}`" for name, _ in rules)
     return counts.selectExpr(f"stack({len(rules)}, {stacked}) as (rule_name, n_rows)").select(
         "rule_name", F.col("n_rows").cast("long").alias("n_rows")
     )
 
 
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations in the stored quote table before ingest."""
+    return audit_quotes(tables.read_quote_store(spark, data_dir), tables.read_route_list(spark, data_dir))
+
+
+def merged_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rules over the quote table after the topic is merged in, to
+    see what an ingest added (unparsed lead days, unlisted routes, ...)."""
+    return audit_quotes(merged_table(spark, data_dir), tables.read_route_list(spark, data_dir))
+
+
 def sampled_price_curve(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """The price curve estimated from a 10% random sample of the merged
     table: sampling is the feature, a cheap preview of the full curve."""

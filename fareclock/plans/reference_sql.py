@@ -450,10 +450,11 @@ SELECT a.route_rank AS route_rank_a, b.route_rank AS route_rank_b, count(*) AS n
 FROM daily a JOIN daily b ON a.query_date = b.query_date AND a.route_rank < b.route_rank
 GROUP BY a.route_rank, b.route_rank HAVING count(*) >= 10"""
 
-STORE_AUDIT_SQL = """
-WITH s AS (
+def _audit(source: str) -> str:
+    return """
+s AS (
   SELECT q.*, EXISTS (SELECT 1 FROM route_list r WHERE r.origin = q.origin AND r.destination = q.destination) AS listed
-  FROM quote_store q
+  FROM """ + source + """ q
 )
 SELECT * FROM (
   SELECT 'unlisted_route' AS rule_name, count(*) FILTER (WHERE NOT listed) AS n_rows FROM s
@@ -466,6 +467,11 @@ SELECT * FROM (
 )"""
 
 
+STORE_AUDIT_SQL = "WITH " + _audit("quote_store")
+
+MERGED_AUDIT_SQL = _UPSERT_CHAIN + "," + _audit("merged")
+
+
 def _by(col: str, source: str) -> str:
     """The recommendation rule repeated per value of ``col`` of ``source``."""
     return f""",
@@ -739,4 +745,5 @@ REFERENCE_SQL = {
     "reject_summary": REJECT_SUMMARY_SQL,
     "best_day_by_weekday": BEST_DAY_BY_WEEKDAY_SQL,
     "fare_index": FARE_INDEX_SQL,
+    "merged_audit": MERGED_AUDIT_SQL,
 }
