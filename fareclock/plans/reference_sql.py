@@ -591,6 +591,8 @@ prev AS (
 SELECT seq, origin, destination, departure_date, prev_price, min_price, 1 - min_price / prev_price AS drop_share
 FROM prev WHERE prev_price IS NOT NULL AND min_price <= 0.8 * prev_price"""
 
+MESSAGE_STREAM_SQL = "SELECT seq, record_key, record_value, produced_at FROM quote_topic"
+
 STREAM_DEDUP_SQL = f"WITH {_TOPIC_ROWS} SELECT seq, record_key, record_value, produced_at FROM topic_rows"
 
 STREAM_ROUTE_TOTALS_SQL = f"""WITH {_DECODED}
@@ -746,4 +748,5 @@ REFERENCE_SQL = {
     "best_day_by_weekday": BEST_DAY_BY_WEEKDAY_SQL,
     "fare_index": FARE_INDEX_SQL,
     "merged_audit": MERGED_AUDIT_SQL,
+    "message_stream": MESSAGE_STREAM_SQL,
 }

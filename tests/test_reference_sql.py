@@ -43,6 +43,7 @@ QUERIES = {
     "message_rejects": ingest.message_rejects, "fare_anomalies": learning.fare_anomalies,
     "reject_summary": monitoring.reject_summary, "best_day_by_weekday": report.best_day_by_weekday,
     "fare_index": insights.fare_index, "merged_audit": insights.merged_audit,
+    "message_stream": streaming.message_stream,
 }
 
 
