@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareclock.functions.timeparse import is_real_date, real_date
 from fareclock.operators import analysis
-from fareclock.operators.ordered import exact_median, with_count_after, with_min_after
+from fareclock.operators.ordered import median_and_mad, with_count_after, with_min_after
 from fareclock.operators.sizing import bounded_broadcast, materialized_broadcast
 from fareclock.plans.common import decoded, watched
 from fareclock.sources import tables
@@ -223,11 +223,10 @@ def fare_anomalies(spark: SparkSession, data_dir: str, threshold: float = 5.0) -
     msgs = _listed_messages(spark, data_dir, 30)
     group = ["route_rank", "days_to_departure"]
     # One row per (route, lead day): cached, counted and then broadcast.
-    medians = materialized_broadcast(exact_median(msgs, group, "min_price", "median_price"))
-    with_median = msgs.join(medians, group)
-    dev = with_median.withColumn("_dev", F.abs(F.col("min_price") - F.col("median_price")))
-    mads = materialized_broadcast(exact_median(dev, group, "_dev", "mad"))
-    scored = dev.join(mads, group).withColumn("score", F.col("_dev") / F.col("mad"))
+    stats = materialized_broadcast(median_and_mad(msgs, group, "min_price"))
+    scored = msgs.join(stats, group).withColumnRenamed("median", "median_price").withColumn(
+        "score", F.abs(F.col("min_price") - F.col("median_price")) / F.col("mad")
+    )
     return scored.where((F.col("mad") > 0) & (F.col("score") > threshold)).select(
         "seq", "route_rank", "days_to_departure", "min_price", "median_price", "mad", "score"
     )
