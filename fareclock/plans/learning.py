@@ -133,20 +133,22 @@ def _listed_messages(spark: SparkSession, data_dir: str, max_day: int) -> DataFr
     )
 
 
-def price_forecast(spark: SparkSession, data_dir: str, min_support: int = 3) -> DataFrame:
-    """Predict each fare of the last 14 query dates from the earlier ones: the
-    training mean for the same route and lead day when it has enough support,
-    else the route's training mean. Fitting is two grouped aggregates."""
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each fare of the last 14 query dates from the earlier ones with
+    a multiplicative model: the route's training mean fare times a lead-day
+    factor shared by all routes (the mean of fare / route mean at that lead
+    day). Pooling the curve shape over routes keeps it steady where one route
+    has few quotes per lead day. Fitting is two small grouped aggregates."""
     train, test, _, _ = _test_split(_listed_messages(spark, data_dir, 60))
-    by_day = train.groupBy("route_rank", "days_to_departure").agg(
-        F.avg("min_price").alias("_day_mean"), F.count(F.lit(1)).alias("_day_n")
-    )
-    by_route = train.groupBy("route_rank").agg(F.avg("min_price").alias("_route_mean"))
+    levels = train.groupBy("route_rank").agg(F.avg("min_price").alias("_level"))
     overall = train.agg(F.avg("min_price")).first()[0]
-    scored = test.join(by_day, ["route_rank", "days_to_departure"], "left").join(by_route, "route_rank", "left")
-    pred = F.when(F.col("_day_n") >= min_support, F.col("_day_mean")).otherwise(
-        F.coalesce(F.col("_route_mean"), F.lit(overall))
+    shape = (
+        train.join(levels, "route_rank")
+        .groupBy("days_to_departure")
+        .agg(F.avg(F.col("min_price") / F.col("_level")).alias("_factor"))
     )
+    scored = test.join(levels, "route_rank", "left").join(shape, "days_to_departure", "left")
+    pred = F.coalesce(F.col("_level"), F.lit(overall)) * F.coalesce(F.col("_factor"), F.lit(1.0))
     return scored.select("seq", pred.cast("double").alias("predicted_price"))
 
 

@@ -91,22 +91,22 @@ def _test_rows(spark, data_dir):
     return train, test
 
 
-def test_price_forecast_beats_route_mean(spark, sf001):
-    train, test = _test_rows(spark, sf001)
+def test_price_forecast_beats_route_mean(spark, tables_dir):
+    train, test = _test_rows(spark, tables_dir)
     means = {r.route_rank: r.m for r in train.groupBy("route_rank").agg(F.avg("min_price").alias("m")).collect()}
     truth = {r.seq: (r.route_rank, r.min_price) for r in test.select("seq", "route_rank", "min_price").collect()}
-    pred = {r.seq: r.predicted_price for r in learning.price_forecast(spark, sf001).collect()}
+    pred = {r.seq: r.predicted_price for r in learning.price_forecast(spark, tables_dir).collect()}
     assert set(pred) == set(truth)
     model = np.mean([abs(pred[s] - p) for s, (_, p) in truth.items()])
     base = np.mean([abs(means[rk] - p) for s, (rk, p) in truth.items()])
     assert model <= 0.85 * base
 
 
-def test_buy_or_wait_auc(spark, sf001):
+def test_buy_or_wait_auc(spark, tables_dir):
     from fareclock.functions.timeparse import is_real_date, real_date
 
-    msgs = decoded(spark, sf001)
-    rows = learning._listed_messages(spark, sf001, 60).where(is_real_date(F.col("query_date"))).withColumn(
+    msgs = decoded(spark, tables_dir)
+    rows = learning._listed_messages(spark, tables_dir, 60).where(is_real_date(F.col("query_date"))).withColumn(
         "dep", F.date_add(real_date(F.col("query_date")), F.col("days_to_departure"))
     ).select("seq", "origin", "destination", "dep", "min_price").toPandas()
     rows = rows.sort_values("seq")
@@ -114,7 +114,7 @@ def test_buy_or_wait_auc(spark, sf001):
         lambda s: s.cummin().shift(1)
     )
     label = dict(zip(rows["seq"], (rows["later_min"] < rows["min_price"]).astype(int)))
-    scores = learning.buy_or_wait(spark, sf001).toPandas()
+    scores = learning.buy_or_wait(spark, tables_dir).toPandas()
     assert scores["p_drop"].between(0, 1).all()
     y = np.array([label[s] for s in scores["seq"]])
     p = scores["p_drop"].to_numpy()
