@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareclock.functions.timeparse import is_real_date, real_date
-from fareclock.operators import analysis
+from fareclock.operators import analysis, fold
 from fareclock.operators.sizing import bounded_broadcast
-from fareclock.plans.common import merged_table, watched
+from fareclock.plans.common import decoded, merged_table, watched
 from fareclock.sources import tables
 
 DAYS = (1, 30)
@@ -174,9 +174,13 @@ def missing_lead_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlisted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes in the merged table that are not exactly on the watch list."""
+    """Routes in the merged table that are not exactly on the watch list. The
+    route is part of the quote key, so unlisted rows are picked out before
+    the fold (a broadcast anti-join on each input) and only they are folded."""
     watch = bounded_broadcast(tables.read_route_list(spark, data_dir).select("origin", "destination"))
-    rows = merged_table(spark, data_dir).join(watch, ["origin", "destination"], "left_anti")
+    store = tables.read_quote_store(spark, data_dir).join(watch, ["origin", "destination"], "left_anti")
+    msgs = decoded(spark, data_dir).join(watch, ["origin", "destination"], "left_anti")
+    rows = fold.upsert(store, msgs)
     return rows.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("query_date").alias("n_dates")
     )
@@ -257,13 +261,12 @@ def merged_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_price_curve(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """The price curve estimated from a 10% random sample of the merged
-    table: sampling is the feature, a cheap preview of the full curve."""
-    sample = merged_table(spark, data_dir).sample(fraction=fraction, seed=seed)
-    curve = analysis.price_curve(analysis.scan_routes(sample, tables.read_route_list(spark, data_dir)))
+    """The price curve estimated from a 10% random sample of the merged quote
+    rows it uses (watched routes, lead days 1..30): sampling is the feature, a
+    cheap preview of the full curve."""
+    sample = watched(spark, data_dir, DAYS).sample(fraction=fraction, seed=seed)
+    curve = analysis.price_curve(sample)
     return curve.select("route_rank", "origin", "destination", "days_to_departure", "avg_price", "n_rows")
-
-
 def fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily fare index: per query date, the plain mean fare over all
     watched routes at lead days 1..30, the rows behind it and how many
