@@ -529,7 +529,11 @@ SELECT a AS origin, z AS destination, arg_min(total, (total, legs)) AS total_pri
   CAST(arg_min(legs, (total, legs)) AS INTEGER) AS legs
 FROM paths GROUP BY a, z"""
 
-_TOPIC_ROWS = "topic_rows AS (SELECT DISTINCT seq, record_key, record_value, produced_at FROM quote_topic)"
+# Producer times as zone-free UTC timestamps, so results do not depend on the
+# SQL session's time zone.
+_UTC = "timezone('UTC', produced_at)"
+
+_TOPIC_ROWS = f"topic_rows AS (SELECT DISTINCT seq, record_key, record_value, {_UTC} AS produced_at FROM quote_topic)"
 
 TOPIC_REPLAYS_SQL = "SELECT seq, count(*) AS copies FROM quote_topic GROUP BY seq HAVING count(*) >= 2"
 
@@ -560,7 +564,8 @@ SELECT seq, produced_at, CAST(floor((epoch_us(high) - epoch_us(produced_at)) / 1
 FROM marked WHERE epoch_us(high) - epoch_us(produced_at) > 3600000000"""
 
 _DECODED_AT = f"""WITH {_DECODED},
-dat AS (SELECT d.*, t.produced_at FROM decoded d JOIN (SELECT DISTINCT seq, produced_at FROM quote_topic) t USING (seq))"""
+dat AS (SELECT d.*, t.produced_at FROM decoded d
+        JOIN (SELECT DISTINCT seq, timezone('UTC', produced_at) AS produced_at FROM quote_topic) t USING (seq))"""
 
 IDLE_KEYS_SQL = _DECODED_AT + """
 SELECT query_date, days_to_departure, origin, destination, max(produced_at) AS last_produced_at
@@ -591,7 +596,7 @@ prev AS (
 SELECT seq, origin, destination, departure_date, prev_price, min_price, 1 - min_price / prev_price AS drop_share
 FROM prev WHERE prev_price IS NOT NULL AND min_price <= 0.8 * prev_price"""
 
-MESSAGE_STREAM_SQL = "SELECT seq, record_key, record_value, produced_at FROM quote_topic"
+MESSAGE_STREAM_SQL = f"SELECT seq, record_key, record_value, {_UTC} AS produced_at FROM quote_topic"
 
 STREAM_DEDUP_SQL = f"WITH {_TOPIC_ROWS} SELECT seq, record_key, record_value, produced_at FROM topic_rows"
 
@@ -611,7 +616,7 @@ GROUP BY r.route_rank, window_start"""
 
 
 MESSAGE_REJECTS_SQL = """
-WITH t AS (SELECT DISTINCT seq, produced_at, record_value FROM quote_topic),
+WITH t AS (SELECT DISTINCT seq, timezone('UTC', produced_at) AS produced_at, record_value FROM quote_topic),
 shaped AS (
   SELECT *, coalesce(CASE WHEN json_valid(record_value) AND NOT starts_with(record_value, chr(65279))
                      THEN json_type(record_value) = 'OBJECT' END, false) AS is_obj FROM t
