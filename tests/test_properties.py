@@ -59,3 +59,28 @@ def test_replaying_merged_messages_changes_nothing(spark, stream):
     frozen = spark.createDataFrame(once.collect(), once.schema)
     assert as_table(fold.upsert(frozen, msgs)) == as_table(frozen)
     assert set(once.columns) >= set(KEY)
+
+
+TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)
+MESSAGES = st.lists(
+    st.tuples(TEXT, st.integers(-1, 75), TEXT, TEXT,
+              st.floats(min_value=0, max_value=1e6, allow_nan=False, allow_infinity=False),
+              st.integers(1, 5), st.one_of(st.none(), TEXT)),
+    min_size=1, max_size=15,
+)
+
+
+@RUN
+@given(rows=MESSAGES)
+def test_decoding_undoes_publishing(spark, rows):
+    from fareclock.operators import messages
+
+    msgs = spark.createDataFrame(
+        [(i + 1, *r) for i, r in enumerate(rows)],
+        "seq long, query_date string, days_to_departure int, origin string, destination string, "
+        "min_price double, unique_count int, cached_timestamp string",
+    )
+    records = messages.encode_records(msgs).selectExpr("seq", "record_key", "record_value",
+                                                       "CAST(NULL AS TIMESTAMP) AS produced_at")
+    back = messages.decode_messages(records)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, msgs.collect()))
