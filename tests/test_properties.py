@@ -84,3 +84,43 @@ def test_decoding_undoes_publishing(spark, rows):
                                                        "CAST(NULL AS TIMESTAMP) AS produced_at")
     back = messages.decode_messages(records)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, msgs.collect()))
+
+
+def _time_text(y, mo, d, h, mi, s, pad):
+    f = "{:02d}" if pad else "{}"
+    return f"{y:04d}-" + "-".join(f.format(v) for v in (mo, d)) + "T" + ":".join(f.format(v) for v in (h, mi, s))
+
+
+def _python_lead(fetch, dep):
+    import datetime as dt
+    import re
+
+    def parse(t):
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})", t)
+        if not m:
+            return None
+        try:
+            return dt.datetime(*map(int, m.groups()))
+        except ValueError:
+            return None
+
+    a, b = parse(fetch), parse(dep)
+    if a is None or b is None:
+        return -1
+    return int(((b + dt.timedelta(days=1)) - a).total_seconds() // 86400)
+
+
+TIMES = st.builds(_time_text, st.integers(2023, 2025), st.integers(0, 13), st.integers(0, 32),
+                  st.integers(0, 24), st.integers(0, 60), st.integers(0, 60), st.booleans())
+
+
+@RUN
+@given(pairs=st.lists(st.tuples(TIMES, TIMES), min_size=1, max_size=25))
+def test_lead_days_match_a_python_model(spark, pairs):
+    from pyspark.sql import functions as F
+
+    from fareclock.functions.timeparse import lead_days
+
+    df = spark.createDataFrame(pairs, "fetch string, dep string")
+    got = [r[0] for r in df.select(lead_days(F.col("fetch"), F.col("dep"))).collect()]
+    assert got == [_python_lead(a, b) for a, b in pairs]
