@@ -124,3 +124,56 @@ def test_lead_days_match_a_python_model(spark, pairs):
     df = spark.createDataFrame(pairs, "fetch string, dep string")
     got = [r[0] for r in df.select(lead_days(F.col("fetch"), F.col("dep"))).collect()]
     assert got == [_python_lead(a, b) for a, b in pairs]
+
+
+def _python_reason(body):
+    import json
+    import re
+
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return "not_json"
+    if not isinstance(doc, dict):
+        return "not_json"
+    if not isinstance(doc.get("Quotes"), list):
+        return "no_quotes"
+    if not isinstance(doc.get("Carriers"), list):
+        return "no_carriers"
+    for q in doc["Quotes"]:
+        direct = q.get("Direct") if isinstance(q, dict) else None
+        if not isinstance(direct, bool):
+            return "bad_quote"
+        price = q.get("MinPrice")
+        number = isinstance(price, (int, float)) and not isinstance(price, bool)
+        text = isinstance(price, str) and re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", price)
+        if direct and not (number or text):
+            return "bad_quote"
+    return None
+
+
+PRICE = st.one_of(st.integers(0, 999), st.floats(0, 999, allow_nan=False).map(lambda x: round(x, 2)),
+                  st.sampled_from(["412.50", "12", "abc", "", "1e3"]), st.none(), st.booleans())
+QUOTE = st.fixed_dictionaries({}, optional={"Direct": st.one_of(st.booleans(), st.sampled_from(["true", 1])),
+                                            "MinPrice": PRICE})
+BODY = st.fixed_dictionaries({}, optional={"Quotes": st.one_of(st.lists(QUOTE, max_size=4), st.just({})),
+                                           "Carriers": st.one_of(st.just([]), st.just("x"))})
+
+
+@RUN
+@given(docs=st.lists(st.tuples(BODY, st.sampled_from(["keep", "cut", "prefix"])), min_size=1, max_size=12))
+def test_reject_reasons_match_a_python_model(spark, docs):
+    import json
+
+    from fareclock.operators import responses
+
+    bodies = []
+    for doc, how in docs:
+        text = json.dumps(doc)
+        # Deliberately corrupted bodies, made up for the test.
+        bodies.append(text[: len(text) // 2] if how == "cut" else ("x" + text if how == "prefix" else text))
+    rows = [(i + 1, 1, 0, "A", "B", "2024-01-01T00:00:00", b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "response_seq long, poll_id long, months_offset int, origin string, "
+                                     "destination string, fetched_at string, body string")
+    got = {r.response_seq: r.reject_reason for r in responses.parse_responses(df).collect()}
+    assert got == {i + 1: _python_reason(b) for i, b in enumerate(bodies)}
