@@ -7,10 +7,15 @@ most 32 MB to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareclock.llm.sharing import share
+
 BITS = 27
 
 
@@ -28,3 +33,16 @@ def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may be in the set."""
     bit = hashes.view(np.uint64) >> np.uint64(64 - BITS)
     return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def choose_documents(docs: DataFrame, bitmap: np.ndarray, inside: bool) -> DataFrame:
+    """The documents that may be in a set of hashed ids, or those that are not."""
+    load = share(docs.sparkSession, bitmap)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = load()
+        for batch in batches:
+            keep = passes(ids, batch.column("id_hash").to_numpy()) == inside
+            yield batch.filter(pa.array(keep)).select(["doc_id", "text"])
+
+    return docs.withColumn("id_hash", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, text string")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareclock.llm.filters import hash_filter, passes
+from fareclock.llm.filters import choose_documents, hash_filter, passes
 from fareclock.llm.sharing import share
 from fareclock.llm.text import pieces, split_words, text_bytes, window_hashes, window_minima, within_rows
 
@@ -119,19 +119,6 @@ def _windows(docs: DataFrame, shared: np.ndarray, window: int, gram: int) -> Dat
     return docs.mapInArrow(run, "hash long, doc_id long")
 
 
-def _chosen(docs: DataFrame, bitmap: np.ndarray, inside: bool) -> DataFrame:
-    """The documents that may be in a set of hashed ids, or those that are not."""
-    load = share(docs.sparkSession, bitmap)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = load()
-        for batch in batches:
-            keep = passes(ids, batch.column("id_hash").to_numpy()) == inside
-            yield batch.filter(pa.array(keep)).select(["doc_id", "text"])
-
-    return docs.withColumn("id_hash", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, text string")
-
-
 def _shared_spans(pairs: DataFrame, least: int) -> DataFrame:
     """(doc_id, start, end) of what each document shares with its reference."""
 
@@ -194,11 +181,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("reference"), F.max("doc_id").alias("last")).where("reference < last")
     pairs = windows.join(first.drop("last"), "hash").where("reference < doc_id").select("doc_id", "reference").distinct().checkpoint()
     ends = pairs.select(F.explode(F.array("doc_id", "reference")).alias("id")).select(F.xxhash64("id").alias("id"))
-    texts = _chosen(docs, hash_filter(ends, "id"), True).where("text IS NOT NULL")
+    texts = choose_documents(docs, hash_filter(ends, "id"), True).where("text IS NOT NULL")
     spans = _shared_spans(
         pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("reference"), F.col("text").alias("reference_text")), "reference"),
         window)
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")).checkpoint()
     cut = hash_filter(by_doc.select(F.xxhash64("doc_id").alias("id")), "id")
-    return _without(_chosen(docs, cut, True).join(by_doc, "doc_id", "left").select("doc_id", "text", "spans").union(
-        _chosen(docs, cut, False).select("doc_id", "text", F.lit(None).cast("array<struct<start:bigint,end:bigint>>").alias("spans"))))
+    return _without(choose_documents(docs, cut, True).join(by_doc, "doc_id", "left").select("doc_id", "text", "spans").union(
+        choose_documents(docs, cut, False).select("doc_id", "text", F.lit(None).cast("array<struct<start:bigint,end:bigint>>").alias("spans"))))
