@@ -1,8 +1,8 @@
 """Sets of hashes as bitmaps of one fixed size, for dropping rows before a shuffle.
 
 A bitmap may let rows pass that are not in the set, never the reverse, so an
-exact step has to follow. However large the set, 16 MB go to the tasks and at
-most 32 MB to the driver.
+exact step has to follow. However large the set, 16 MB go to the driver and
+the tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,23 @@ from pyspark.sql import functions as F
 from fareclock.llm.sharing import share
 
 BITS = 27
+_PART = 1 << 17
 
 
 def hash_filter(rows: DataFrame, column: str) -> np.ndarray:
     """Bitmap of a column of 64-bit hashes; a hash's upper bits are its place."""
-    bit = F.shiftrightunsigned(column, 64 - BITS)
-    packed = rows.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(
-        f"shiftleft(1L, CAST(shiftrightunsigned({column}, {64 - BITS}) & 63 AS INT))")).alias("bits")).toPandas()
-    out = np.zeros(1 << (BITS - 6), np.uint64)
-    out[packed["at"].to_numpy(np.int64)] = packed["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(_PART, bool)
+        bits[part["bit"].to_numpy() % _PART] = True
+        return pd.DataFrame({"part": part["bit"].iloc[:1] // _PART, "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    bit = F.shiftrightunsigned(column, 64 - BITS).alias("bit")
+    packed = rows.select(bit).distinct().groupBy(F.floor(F.col("bit") / _PART)).applyInPandas(pack, "part long, bits binary")
+    out = np.zeros((1 << BITS) // _PART * (_PART // 64), np.uint64).reshape(-1, _PART // 64)
+    for part, bits in packed.toPandas().itertuples(index=False):
+        out[part] = np.frombuffer(bits, np.uint64)
+    return out.reshape(-1)
 
 
 def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
