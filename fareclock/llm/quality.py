@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareclock.llm.convnet import ConvNet, best_cut, cut_to_score, padded
 from fareclock.llm.sharing import share
-from fareclock.llm.text import Bytes, pieces, text_bytes
+from fareclock.llm.text import Bytes, column_pieces, pieces, text_bytes
 
 CHUNK = 16
 LAGS = range(2, 25)
@@ -80,14 +80,17 @@ def fit_quality(sample: pd.DataFrame, epochs: int = 12, batch: int = 64, seed: i
     if len(np.unique(labels[train])) < 2 or len(np.unique(labels[hold])) < 2:
         net.weights[:] = 0
         return QualityModel(net, -5.0 if len(labels) and labels.mean() > 0.5 else 5.0)
-    x, offsets = chunks(text_bytes(pa.array(sample["text"], pa.large_string())), net.pad)
+    docs = [x[a:b].astype(np.float16) for x, offsets in (chunks(texts, net.pad) for texts in column_pieces(sample["text"]))
+            for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+
+    def joined(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate([docs[d] for d in some]).astype(np.float32), np.cumsum([0, *(len(docs[d]) for d in some)])
+
     for epoch in range(epochs):
         for some in np.array_split(order := rng.permutation(train), -(-len(order) // batch)):
-            sizes = offsets[some + 1] - offsets[some]
-            part = np.concatenate([x[offsets[d]:offsets[d + 1]] for d in some])
-            net.step(part, np.concatenate([[0], np.cumsum(sizes)]), labels[some], 0.02 / (1 + epoch / 3))
+            net.step(*joined(some), labels[some], 0.02 / (1 + epoch / 3))
     net.forget()
-    logits = net.logits(x, offsets)
+    logits = np.concatenate([net.logits(*joined(some)) for some in np.array_split(np.arange(len(labels)), -(-len(labels) // batch))])
     return QualityModel(net, best_cut(logits[hold], labels[hold], sample["weight"].to_numpy()[hold]))
 
 

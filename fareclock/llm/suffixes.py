@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fareclock.llm.filters import choose_documents, hash_filter, passes
 from fareclock.llm.sharing import share
 from fareclock.llm.text import Bytes, mix, pieces, text_bytes, window_minima, within_rows
-from fareclock.session import new_run_folder
 
 WINDOW_BYTES = 200
 GRAM_BYTES = 32
@@ -273,14 +272,14 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keys = _snippets(docs, window, None).groupBy("key").count().where("count > 1")
-    path = new_run_folder(docs.sparkSession, "snippets")
-    _snippets(docs, window, hash_filter(keys, "key")).withColumn("snippet_id", F.xxhash64("snippet")).write.parquet(path)
-    snippets = docs.sparkSession.read.parquet(path)
-    groups = 1 + snippets.count() // GROUP_SNIPPETS
+    snippets = _snippets(docs, window, hash_filter(keys, "key")).withColumn("snippet_id", F.xxhash64("snippet"))
+    # Where snippets stand is kept; their texts are cut again rather than written.
+    members = snippets.select("key", "snippet_id", "doc_id", "at").checkpoint()
+    groups = 1 + members.count() // GROUP_SNIPPETS
     distinct = snippets.groupBy("key", "snippet_id", "snippet").agg(F.count("*").alias("n"), F.min("lead").alias("lead"))
     repeats = distinct.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
         _repeats_of_group(window), "key long, snippet_id long, start long, end long")
-    spans = snippets.select("key", "snippet_id", "doc_id", "at").join(repeats, ["key", "snippet_id"])
+    spans = members.join(repeats, ["key", "snippet_id"])
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct(
         (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias("spans")).checkpoint()
     cut = hash_filter(by_doc.select(F.xxhash64("doc_id").alias("id")), "id")

@@ -7,7 +7,7 @@ other than space and 0x09-0x0D; null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +62,12 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
+def column_pieces(texts: Sequence[str], most_bytes: int = 1 << 20) -> Iterator[Bytes]:
+    """Texts outside of Spark, in pieces like those of ``pieces``."""
+    for piece in pieces(pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"]), most_bytes=most_bytes):
+        yield text_bytes(piece.column(0))
+
+
 def text_bytes(column: pa.Array) -> Bytes:
     column = column.cast(pa.large_string()).fill_null("")
     n = len(column)
