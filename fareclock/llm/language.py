@@ -129,7 +129,9 @@ class LanguageModels:
         logs = self.gram_logs(kinds)
         rows = len(offsets) - 1
         of = np.repeat(np.arange(rows), np.diff(offsets))
-        sums = np.stack([np.bincount(of, logs[place, i], rows) for i in range(len(self.names))], axis=1)
+        sums = np.zeros((rows, len(self.names)))
+        for i in range(len(self.names)):
+            sums[:, i] = np.bincount(of, logs[place, i], rows)
         return -sums / np.maximum(np.diff(offsets), 1)[:, None], letters
 
 
