@@ -118,12 +118,14 @@ def fold_elements(elements: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
     folded = groups.groupBy(*KEY).agg(
         (F.sum(anchor_w) + F.sum(later_n)).alias("_count"),
         (F.sum(anchor_p * anchor_w) + F.sum(later_sum)).alias("_price_sum"),
+        F.max(anchor_p).alias("_last_price"),
         F.max_by("_last_ct", "_bucket").alias("cached_timestamp"),
         F.max("_mark").alias("last_seq"),
     )
     return folded.select(
         *KEY,
-        (F.col("_price_sum") / F.col("_count")).cast("float").alias("min_price"),
+        # A row that counts no fares keeps its price until a message follows.
+        F.coalesce(F.try_divide("_price_sum", "_count"), "_last_price").cast("float").alias("min_price"),
         F.col("_count").cast("int").alias("unique_count"),
         "cached_timestamp",
         F.col("last_seq").cast("long").alias("last_seq"),

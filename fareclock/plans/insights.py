@@ -114,7 +114,7 @@ def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(_price()).alias("avg_price"),
         F.stddev_samp(_price()).alias("std_price"),
     )
-    return stats.where(F.col("n_rows") >= 2).withColumn("cv", F.col("std_price") / F.col("avg_price"))
+    return stats.where(F.col("n_rows") >= 2).withColumn("cv", F.try_divide("std_price", "avg_price"))
 
 
 def _daily_means(spark: SparkSession, data_dir: str) -> DataFrame:

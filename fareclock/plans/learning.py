@@ -145,7 +145,7 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     shape = (
         train.join(levels, "route_rank")
         .groupBy("days_to_departure")
-        .agg(F.avg(F.col("min_price") / F.col("_level")).alias("_factor"))
+        .agg(F.avg(F.try_divide("min_price", "_level")).alias("_factor"))
     )
     scored = test.join(levels, "route_rank", "left").join(shape, "days_to_departure", "left")
     pred = F.coalesce(F.col("_level"), F.lit(overall)) * F.coalesce(F.col("_factor"), F.lit(1.0))
@@ -157,28 +157,34 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17, rounds: int
     cheaper. Labels come from a suffix minimum in log order. Features: the
     lead day, the fare relative to its route and lead day's training mean,
     the cheapest training mean at the lead days still ahead relative to the
-    fare, how often the route is quoted, the quote days left in the window,
-    and how many later quotes the same flight receives (their positions
-    only, never their fares). A gradient-boosted classifier (Spark ML)
-    scores the last 14 query dates."""
+    fare, how often the route is quoted, the fare relative to the
+    flight's lowest so far, and how many later quotes such
+    flights had in training. All of it is known when the quote arrives. A
+    gradient-boosted classifier (Spark ML) scores the last 14 query dates."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     msgs = _listed_messages(spark, data_dir, 60).where(is_real_date(F.col("query_date")))
     msgs = msgs.withColumn("departure_date", F.date_add(real_date(F.col("query_date")), F.col("days_to_departure")))
+    # The lowest fare so far: the least "after" each message in reversed log order.
+    keys = ["origin", "destination", "departure_date"]
+    msgs = with_min_after(msgs.withColumn("_back", -F.col("seq")), keys, "_back", "min_price", "_low").drop("_back")
     # Five branches read these rows: decode them once into the checkpoint folder.
     msgs = msgs.checkpoint(eager=True)
-    train, test, train_last, test_last = _test_split(msgs)
-    keys = ["origin", "destination", "departure_date"]
-    train = with_count_after(train, keys, "seq", "f_later")
-    test = with_count_after(test, keys, "seq", "f_later")
-    labelled = with_min_after(train, keys, "seq", "min_price", "_later_min").withColumn(
+    train, test, last, _ = _test_split(msgs)
+    # Training runs over past periods as long as the one to be scored, so that
+    # the day within the period says how much time is left for a lower fare.
+    ago = F.datediff(F.lit(last), F.col("_qd"))
+    train = train.withColumn("_period", F.floor(ago / 14)).withColumn("f_day", (13 - ago % 14).cast("double"))
+    test = test.withColumn("f_day", (-ago - 1).cast("double"))
+    train = with_count_after(train, [*keys, "_period"], "seq", "_later")
+    labelled = with_min_after(train, [*keys, "_period"], "seq", "min_price", "_later_min").withColumn(
         "label", F.coalesce((F.col("_later_min") < F.col("min_price")).cast("double"), F.lit(0.0))
     )
     # One row per route and lead day: the training curve and what lies ahead of it.
     curve = train.groupBy("route_rank", "days_to_departure").agg(
-        F.avg("min_price").alias("_norm"), F.count(F.lit(1)).alias("_n")
+        F.avg("min_price").alias("_norm"), F.count(F.lit(1)).alias("_n"), F.avg("_later").alias("_later_n")
     )
     ahead = Window.partitionBy("route_rank").orderBy("days_to_departure").rowsBetween(Window.unboundedPreceding, -1)
     curve = curve.withColumn("_ahead_min", F.min("_norm").over(ahead)).withColumn(
@@ -189,33 +195,29 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17, rounds: int
         (F.count(F.lit(1)) / F.countDistinct("query_date")).alias("_per_day"),
     )
 
-    def features(df: DataFrame, last) -> DataFrame:
-        # Quote days left before the split's last query date and before departure.
-        tail = F.datediff(F.lit(last), F.col("_qd")) if last is not None else F.lit(0)
-        df = df.withColumn("f_tail", tail.cast("double")).withColumn(
-            "f_left", F.least(F.col("days_to_departure") - 1, tail).cast("double")
-        )
+    def features(df: DataFrame) -> DataFrame:
         df = df.join(curve, ["route_rank", "days_to_departure"], "left").join(route, "route_rank", "left")
         norm = F.coalesce(F.col("_norm"), F.col("_rnorm"), F.col("min_price"))
         return df.select(
-            "f_tail", "f_left", F.col("f_later").cast("double").alias("f_later"),
+            F.coalesce(F.col("_later_n"), F.lit(0.0)).alias("f_later"), "f_day",
+            F.coalesce(F.try_divide("min_price", "_low"), F.lit(1.0)).alias("f_low"),
             "seq", *([c for c in ["label"] if c in df.columns]),
-            (F.col("min_price") / norm).alias("f_ratio"),
-            F.coalesce(F.col("_ahead_min") / F.col("min_price"), F.lit(2.0)).alias("f_ahead"),
+            F.coalesce(F.try_divide(F.col("min_price"), norm), F.lit(1.0)).alias("f_ratio"),
+            F.coalesce(F.try_divide("_ahead_min", "min_price"), F.lit(2.0)).alias("f_ahead"),
             F.coalesce(F.col("_ahead_n"), F.lit(0)).cast("double").alias("f_ahead_n"),
             F.col("days_to_departure").cast("double").alias("f_days"),
             F.coalesce(F.col("_per_day"), F.lit(0.0)).cast("double").alias("f_per_day"),
         )
 
     assembler = VectorAssembler(
-        inputCols=["f_ratio", "f_ahead", "f_ahead_n", "f_days", "f_per_day", "f_tail", "f_left", "f_later"],
+        inputCols=["f_ratio", "f_ahead", "f_ahead_n", "f_days", "f_per_day", "f_later", "f_low", "f_day"],
         outputCol="features", handleInvalid="keep",
     )
     # Boosting passes over its input many times: build the features once.
-    training = assembler.transform(features(labelled, train_last)).persist()
-    model = GBTClassifier(maxIter=rounds, maxDepth=4, seed=seed).fit(training)
+    training = assembler.transform(features(labelled)).persist()
+    model = GBTClassifier(maxIter=rounds, maxDepth=2, seed=seed).fit(training)
     training.unpersist()
-    scored = model.transform(assembler.transform(features(test, test_last)))
+    scored = model.transform(assembler.transform(features(test)))
     return scored.select("seq", vector_to_array("probability")[1].alias("p_drop"))
 
 

@@ -1,5 +1,5 @@
 """Cheap answers at any size: distinct-count and quantile sketches, and
-heavy-hitter routes found from a sample and verified exactly."""
+exact heavy-hitter routes."""
 
 from __future__ import annotations
 
@@ -35,26 +35,11 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
-def heavy_routes(spark: SparkSession, data_dir: str, share: float = 0.05, floor_share: float = 0.04,
-                 sample_rows: int = 200_000, seed: int = 11) -> DataFrame:
-    """Routes carrying at least ``share`` of all messages. Candidates come
-    from a bounded sample (any route near the threshold shows up in it with
-    overwhelming probability); there can be at most 1/(candidate share) of
-    them, so they are broadcast and counted exactly in one more pass."""
-    msgs = decoded(spark, data_dir).select(*ROUTE)
-    total = msgs.count()
-    if total == 0:
-        return msgs.select(*ROUTE, F.lit(None).cast("double").alias("est_messages")).limit(0)
-    fraction = min(1.0, sample_rows / total)
-    sample = msgs.sample(fraction=fraction, seed=seed)
-    sampled = sample.count()
-    candidate_share = floor_share * 0.75
-    candidates = (
-        sample.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= F.lit(candidate_share * max(sampled, 1)))
-        .select(*ROUTE)
-    )
-    # At most 1 / candidate_share rows: a proven bound for the broadcast.
-    counted = msgs.join(F.broadcast(candidates), ROUTE).groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("_n"))
+def heavy_routes(spark: SparkSession, data_dir: str, share: float = 0.05, floor_share: float = 0.04) -> DataFrame:
+    """Routes carrying a large share of all messages, counted exactly: every
+    one with at least ``share``, none below ``floor_share``. Partial counts per
+    task keep the shuffle to one row per task and route."""
+    counts = decoded(spark, data_dir).groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     cut = (share + floor_share) / 2 * total
-    return counted.where(F.col("_n") >= F.lit(cut)).select(*ROUTE, F.col("_n").cast("double").alias("est_messages"))
+    return counts.where(F.col("_n") >= F.lit(cut)).select(*ROUTE, F.col("_n").cast("double").alias("est_messages"))

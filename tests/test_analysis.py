@@ -1,12 +1,11 @@
 from fareclock.operators import analysis
 
 # Made-up routes and stored fares for the tests.
-ROUTES = [("ATL", "LAX", 0), ("ATL", "ORD", 1), ("ATL", "DFW", 2), ("ATL", "DEN", 3),
-          ("ATL", "JFK", 4), ("ATL", "SFO", 5), ("ATL", "SEA", 6), ("ATL", "LAS", 7)]
-ROWS = [("ATL", "LAX", 7, 100.0, 9), ("ATL", "LAX", 7, 200.0, 1), ("ATL", "LAX", 14, 140.0, 1),
-        ("ATL", "ORD", 7, 90.0, 1), ("ATL", "ORD", 14, 90.0, 1), ("ATL", "DFW", 0, 10.0, 1),
-        ("ATL", "DFW", 1, 85.0, 1), ("ATL", "DFW", 30, 80.0, 1), ("ATL", "DFW", 31, 10.0, 1),
-        ("ATL", "DEN", -1, 5.0, 1), ("ATL", "MIA", 7, 1.0, 1), ("BOS", "LAX", 7, 1.0, 1)]
+ROUTES = [("TRD", "OSL", 0), ("TRD", "BOO", 1), ("TRD", "AES", 2), ("TRD", "KRS", 3), ("TRD", "SVG", 4)]
+ROWS = [("TRD", "OSL", 7, 100.0, 9), ("TRD", "OSL", 7, 200.0, 1), ("TRD", "OSL", 14, 140.0, 1),
+        ("TRD", "BOO", 7, 90.0, 1), ("TRD", "BOO", 14, 90.0, 1), ("TRD", "AES", 0, 10.0, 1),
+        ("TRD", "AES", 1, 85.0, 1), ("TRD", "AES", 30, 80.0, 1), ("TRD", "AES", 31, 10.0, 1),
+        ("TRD", "KRS", -1, 5.0, 1), ("TRD", "HAU", 7, 1.0, 1), ("BGO", "OSL", 7, 1.0, 1)]
 TABLE = "query_date string, days_to_departure int, origin string, destination string, min_price float, unique_count int, cached_timestamp string"
 
 
@@ -34,13 +33,13 @@ def test_plain_mean_and_route_order_tie_break(spark):
 
 
 def test_more_votes_beat_first_route(spark):
-    row, _ = report(spark, ROWS + [("ATL", "JFK", 7, 50.0, 1)])
+    row, _ = report(spark, ROWS + [("TRD", "SVG", 7, 50.0, 1)])
     assert (row.best_day, row.total_rows) == (7, 8)
 
 
 def test_no_votes_gives_not_found_row(spark):
-    row, _ = report(spark, [("ATL", "DEN", -1, 5.0, 1)])
+    row, _ = report(spark, [("TRD", "KRS", -1, 5.0, 1)])
     assert row.best_day is None and row.total_rows is None
     assert row.message == "Failed to find the best day"
-    _, _, votes = analysis.recommend(table(spark, [("ATL", "DEN", -1, 5.0, 1)]), routes(spark))
+    _, _, votes = analysis.recommend(table(spark, [("TRD", "KRS", -1, 5.0, 1)]), routes(spark))
     assert analysis.best_day(votes).count() == 0
