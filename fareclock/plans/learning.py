@@ -51,23 +51,54 @@ def isotonic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _assign(vectors: DataFrame, centroids: list[list[float]]) -> DataFrame:
-    dists = [
+def _distances(centroids: list) -> list:
+    """The distance of column ``v`` from each centroid."""
+    return [
         F.sqrt(F.aggregate(F.zip_with("v", F.array(*[F.lit(x) for x in c]), lambda a, b: (a - b) * (a - b)),
                            F.lit(0.0), lambda acc, x: acc + x))
         for c in centroids
     ]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    cluster = F.coalesce(*[F.when(d == best, F.lit(i)) for i, d in enumerate(dists)])
-    return vectors.withColumn("cluster_id", cluster).withColumn("distance", best)
 
 
-def curve_clusters(spark: SparkSession, data_dir: str, k_max: int = 4, days: int = 30,
-                   seed: int = 3, max_rounds: int = 50) -> DataFrame:
+def settle_clusters(rows: DataFrame, k: int, tolerance: float = 1e-12) -> DataFrame:
+    """Lloyd's rounds on Spark from any first labels to a fixed point.
+
+    ``rows`` has (id, v, cluster_id) and at least ``k`` rows. At the end all
+    ``k`` clusters have members, each centroid is the mean of its members, and
+    no row is closer to another centroid. An empty cluster takes the row
+    farthest from its centroid among clusters of several rows; a row changes
+    cluster only for a closer centroid. Either step lowers the total squared
+    distance or fills a cluster, so the rounds end. Only the ``k`` centroids
+    come to the driver."""
+    rows = rows.checkpoint()
+    width = rows.agg(F.max(F.size("v"))).first()[0]
+    while True:
+        found = {r["cluster_id"]: (list(r["c"]), r["n"]) for r in rows.groupBy("cluster_id").agg(
+            F.array(*[F.avg(F.col("v")[i]) for i in range(width)]).alias("c"), F.count(F.lit(1)).alias("n")).collect()}
+        names = sorted(found)
+        dists = _distances([found[name][0] for name in names])
+        own = F.coalesce(*[F.when(F.col("cluster_id") == name, d) for name, d in zip(names, dists, strict=True)])
+        rows = rows.withColumn("distance", own)
+        if len(names) < k:
+            empty = min(set(range(k)) - set(names))
+            shared = [name for name in names if found[name][1] > 1]
+            moved = rows.where(F.col("cluster_id").isin(shared)).orderBy(F.desc("distance"), "id").first()["id"]
+            label = F.when(F.col("id") == moved, F.lit(empty)).otherwise(F.col("cluster_id"))
+        else:
+            least = F.least(*dists) if k > 1 else dists[0]
+            nearest = F.coalesce(*[F.when(d == least, F.lit(name)) for name, d in zip(names, dists, strict=True)])
+            label = F.when(F.col("distance") - least > tolerance, nearest).otherwise(F.col("cluster_id"))
+        after = rows.select("id", "v", label.cast("int").alias("cluster_id"), "distance",
+                            (label != F.col("cluster_id")).alias("moved")).checkpoint()
+        if after.where("moved").isEmpty():
+            return after.drop("moved")
+        rows = after.select("id", "v", "cluster_id")
+
+
+def curve_clusters(spark: SparkSession, data_dir: str, k_max: int = 4, days: int = 30, seed: int = 3) -> DataFrame:
     """Cluster watched routes by the shape of their 30-day price curve
     (curve divided by its own mean) with k-means: Spark ML k-means|| to start,
-    then Lloyd rounds until no route changes cluster, so every centroid is
-    the mean of its members and every route sits at its nearest centroid."""
+    then rounds until no route changes cluster (see ``settle_clusters``)."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
@@ -78,40 +109,18 @@ def curve_clusters(spark: SparkSession, data_dir: str, k_max: int = 4, days: int
     ).where(F.col("_n") == days)
     raw = F.transform("_pts", lambda p: p["avg_price"])
     vectors = full.select("route_rank", raw.alias("_raw")).select(
-        "route_rank",
+        F.col("route_rank").alias("id"),
         F.transform("_raw", lambda x: x / (F.aggregate("_raw", F.lit(0.0), lambda a, b: a + b) / days)).alias("v"),
-    ).cache()
-    n = vectors.count()
-    if n == 0:
-        vectors.unpersist()
-        return vectors.select("route_rank", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance")).limit(0)
-    k = min(k_max, n)
-    if k == 1:
-        centroids = [vectors.agg(F.array(*[F.avg(F.col("v")[i]) for i in range(days)])).first()[0]]
-    else:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(
-            vectors.withColumn("features", array_to_vector("v"))
-        )
-        centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    # Lloyd rounds on Spark until no route changes cluster. Only the k
-    # centroids (k <= 4 vectors of 30 numbers) and the per-route labels of
-    # the size-checked watch list come back to the driver each round.
-    previous = None
-    for _ in range(max_rounds):
-        assigned = _assign(vectors, centroids).persist()
-        labels = dict(assigned.select("route_rank", "cluster_id").collect())
-        means = assigned.groupBy("cluster_id").agg(F.array(*[F.avg(F.col("v")[i]) for i in range(days)]).alias("c"))
-        found = {r[0]: list(r[1]) for r in means.collect()}
-        assigned.unpersist()
-        if len(found) < k:
-            break
-        centroids = [found[i] for i in range(k)]
-        if labels == previous:
-            break
-        previous = labels
-    return _assign(vectors, centroids).select(
-        "route_rank", F.col("cluster_id").cast("int").alias("cluster_id"), "distance"
-    )
+    ).checkpoint()
+    k = min(k_max, vectors.count())
+    first = vectors.withColumn("cluster_id", F.lit(0))
+    if k == 0:
+        return first.select(F.col("id").alias("route_rank"), "cluster_id", F.lit(0.0).alias("distance"))
+    if k > 1:
+        points = vectors.withColumn("features", array_to_vector("v"))
+        model = KMeans(k=k, seed=seed, maxIter=100, featuresCol="features", predictionCol="cluster_id").fit(points)
+        first = model.transform(points).select("id", "v", "cluster_id")
+    return settle_clusters(first, k).select(F.col("id").alias("route_rank"), "cluster_id", "distance")
 
 
 def _test_split(msgs: DataFrame):

@@ -84,6 +84,13 @@ def test_curve_clusters_laws(spark, tables_dir):
         assert all(own <= np.linalg.norm(vecs[r.route_rank] - c) + 1e-9 for c in centroids.values())
 
 
+def test_equal_curves_fill_all_clusters(spark):
+    rows = [(i, [1.0, 2.0], 0) for i in range(4)] + [(9, [5.0, 1.0], 2)]
+    got = learning.settle_clusters(spark.createDataFrame(rows, "id int, v array<double>, cluster_id int"), 4).toPandas()
+    assert sorted(got["cluster_id"].unique()) == [0, 1, 2, 3]
+    assert got["distance"].tolist() == [0.0] * 5
+
+
 def _test_rows(spark, data_dir):
     from fareclock.plans.learning import _listed_messages, _test_split
 
