@@ -53,6 +53,17 @@ TOPIC = T.StructType([
     T.StructField("produced_at", T.TimestampType()),
 ])
 
+# Records as a broker source delivers them.
+BROKER_RECORDS = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("timestampType", T.IntegerType()),
+])
+
 # The seven fields of one fare quote message.
 MESSAGE_FIELDS = [
     "query_date", "days_to_departure", "origin", "destination",

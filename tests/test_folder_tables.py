@@ -1,13 +1,17 @@
 """Jobs over landed tables stored as folders, and runs that follow each other."""
 
+import json
+
 import pytest
+from compare import same_rows
 from pyspark.sql import functions as F
 
+from fareclock import schemas
 from fareclock.operators import fold, messages
 from fareclock.plans.ingest import ingest_topic
 from fareclock.sources import tables
 from fareclock.streaming import jobs
-from fareclock.streaming.sources import topic_stream
+from fareclock.streaming.sources import broker_offset, landed_broker_stream, topic_stream
 from fareclock.streaming.upsert import current_table, start_upsert
 
 TABLE = ("query_date string, days_to_departure int, origin string, destination string, min_price float, "
@@ -44,6 +48,36 @@ def test_a_second_stream_keeps_what_the_first_merged(spark, small, scratch):
     assert sorted(map(tuple, current_table(spark, f"{scratch}/quotes").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_late_positions_find_their_place(spark, small, scratch):
+    topic, store = tables.read_quote_topic(spark, small), tables.read_quote_store(spark, small)
+    half = topic.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seq)")).first()[0]
+    for i, part in enumerate((topic.where(F.col("seq") > half), topic.where(F.col("seq") <= half), topic.limit(40))):
+        part.write.parquet(f"{scratch}/topic/part-{i}")
+        start_upsert(spark, topic_stream(spark, f"{scratch}/topic/*"), f"{scratch}/quotes", f"{scratch}/rejects",
+                     f"{scratch}/checkpoint", seed=store, trigger=None).awaitTermination()
+    want = fold.upsert(store, messages.decode_messages(topic))
+    ok, why = same_rows(list(map(tuple, current_table(spark, f"{scratch}/quotes").collect())), list(map(tuple, want.collect())), rel=1e-6)
+    assert ok, why
+
+
+def test_broker_records_apply_by_offset_then_partition(spark, scratch):
+    # Made-up records; the last one's bytes are no UTF-8 on purpose.
+    def value(price, cached):
+        return json.dumps({"query_date": "2025-03-01", "days_to_departure": 7, "origin": "TRD", "destination": "OSL",
+                           "min_price": price, "unique_count": 1, "cached_timestamp": cached}).encode()
+
+    rows = [(2, 0, value(30.0, "b")), (1, 1, value(20.0, "b")), (1, 0, value(10.0, "a")), (2, 0, value(30.0, "b")), (3, 0, b"{\xff}")]
+    for i, (offset, partition, body) in enumerate(rows):
+        spark.createDataFrame([(None, body, "t", partition, offset, None, 0)], schemas.BROKER_RECORDS).coalesce(1).write.parquet(
+            f"{scratch}/records/part-{i}")
+    records = landed_broker_stream(spark, f"{scratch}/records/*", max_files=1)
+    jobs.start_broker_ingest(records, f"{scratch}/quotes", f"{scratch}/rejects", f"{scratch}/checkpoint", trigger=None).awaitTermination()
+    # 10, then 20; 30 repeats the cache time before it and starts anew.
+    row = current_table(spark, f"{scratch}/quotes").withColumn("last_seq", broker_offset(F.col("last_seq"))).collect()
+    assert [(r.min_price, r.unique_count, r.last_seq) for r in row] == [(30.0, 1, 2)]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()] == ["not_json"]
+
+
 def test_rerun_leaves_the_quarantine_alone(spark, small, scratch):
     topic = tables.read_quote_topic(spark, small)
     counts = []
