@@ -2,7 +2,7 @@
 
 Decoding parses each record value once into a VARIANT and checks the JSON
 type of every field, so that a quoted price, a missing field and a JSON null
-are told apart. Copies of a log position are collapsed by a hash aggregate
+are told apart. Copies of a log position are collapsed by an aggregate
 with map-side combining, so even a position landed millions of times costs
 one row per task before the shuffle.
 """
