@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 PIVOTS = 32
 BLOCK_ROWS = 4096
-_STEP = 256
+_STEP, _MOST_STEP = 256, 1024
 
 
 def _matrix(column: pa.Array | pd.Series, width: int) -> np.ndarray:
@@ -36,18 +36,24 @@ def best_of_block(query: np.ndarray, to_pivots: np.ndarray, vectors: np.ndarray,
 
     ``distances`` has a row for each pivot, ``norms`` the squared lengths.
     """
-    least = np.abs(distances[0] - to_pivots[0])
-    for row, own in zip(distances[1:], to_pivots[1:], strict=True):
-        np.maximum(least, np.abs(row - own), out=least)
+    least, gap = np.zeros(len(norms), distances.dtype), np.empty(len(norms), distances.dtype)
+    for row, own in zip(distances, to_pivots, strict=True):
+        np.maximum(least, np.abs(np.subtract(row, own, out=gap), out=gap), out=least)
+    # Rounding must not lower a bound.
+    least = np.maximum(least - 1e-6 * max(distances.max(), to_pivots.max()), 0).astype(float)
     bounds = (query @ query + norms - least * least) / 2
-    bounds += 1e-6 * (1 + np.abs(bounds) + norms)  # rounding must not lower a bound
+    bounds += 1e-9 * (1 + query @ query + norms)
     order = np.argsort(-bounds)
     found, scores = order[:0], np.zeros(0)
-    for at in range(0, len(order), _STEP):
-        if len(found) == k and bounds[order[at]] < scores[-1]:
-            break
-        some = order[at:at + _STEP]
-        found, scores = np.concatenate([found, some]), np.concatenate([scores, vectors[some] @ query])
+    at, step = 0, _STEP
+    while at < len(order) and not (len(found) == k and bounds[order[at]] < scores[-1]):
+        some = order[at:at + step]
+        new = vectors[some] @ query
+        at, step = at + step, min(2 * step, _MOST_STEP)
+        if len(new) > k:
+            good = new >= max(np.partition(new, -k)[-k], scores[-1] if len(found) == k else -np.inf)
+            some, new = some[good], new[good]
+        found, scores = np.concatenate([found, some]), np.concatenate([scores, new])
         best = np.lexsort((ids[found], -scores))[:k]
         found, scores = found[best], scores[best]
     return found, scores
@@ -89,11 +95,15 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 20, pivots: int = PIVOTS,
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         candidates = candidates.sort_values("id")
         ids, x = candidates["id"].to_numpy(), _matrix(candidates["vector"], width)
-        distances, norms = np.ascontiguousarray(_matrix(candidates["distances"], len(some) or 1).T), (x * x).sum(axis=1)
+        distances = np.ascontiguousarray(_matrix(candidates["distances"], len(some) or 1).T, np.float32)
+        asking, norms = _matrix(queries["vector"], width), (x * x).sum(axis=1)
+        if max(norms.max(initial=0), (asking * asking).sum(axis=1).max(initial=0)) < 1 << 24:
+            # No sum of products passes 2^24, so 32 bits hold all of them exactly.
+            asking, x = asking.astype(np.float32), x.astype(np.float32)
         out = []
         if len(ids):
-            for own, query, to_pivots in zip(queries["id"], _matrix(queries["vector"], width), queries["distances"], strict=True):
-                at, scores = best_of_block(query, to_pivots, x, distances, norms, ids, k + 1)
+            for own, query, to_pivots in zip(queries["id"], asking, queries["distances"], strict=True):
+                at, scores = best_of_block(query, to_pivots.astype(np.float32), x, distances, norms, ids, k + 1)
                 at, scores = at[ids[at] != own], scores[ids[at] != own]
                 out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at], "score": scores.astype(np.int64)}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
