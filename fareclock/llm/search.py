@@ -100,13 +100,15 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 20, pivots: int = PIVOTS,
         if max(norms.max(initial=0), (asking * asking).sum(axis=1).max(initial=0)) < 1 << 24:
             # No sum of products passes 2^24, so 32 bits hold all of them exactly.
             asking, x = asking.astype(np.float32), x.astype(np.float32)
-        out = []
-        if len(ids):
-            for own, query, to_pivots in zip(queries["id"], asking, queries["distances"], strict=True):
-                at, scores = best_of_block(query, to_pivots.astype(np.float32), x, distances, norms, ids, k + 1)
-                at, scores = at[ids[at] != own], scores[ids[at] != own]
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at], "score": scores.astype(np.int64)}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+        owners, places, products = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for own, query, to_pivots in zip(queries["id"], asking, queries["distances"], strict=True) if len(ids) else ():
+            at, scores = best_of_block(query, to_pivots.astype(np.float32), x, distances, norms, ids, k + 1)
+            other = ids[at] != own
+            owners.append(np.full(other.sum(), own))
+            places.append(at[other])
+            products.append(scores[other])
+        return pd.DataFrame({"query_id": np.concatenate(owners), "vec_id": ids[np.concatenate(places)],
+                             "score": np.concatenate(products).astype(np.int64)})
 
     def block(blocks: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
