@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareclock.operators.sizing import materialized_broadcast
@@ -22,7 +22,9 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     """Least total weight between every ordered pair of different places over
     paths of 1 to 3 edges that visit no place twice; ties go to fewer legs.
     Paths are grown by joining on the shared place; the edge set is one row
-    per distinct route, an aggregate of the data rather than the data."""
+    per distinct route, an aggregate of the data rather than the data. Only
+    the two cheapest middle places between a start and an end get a third leg:
+    at most one of them can be the final place, so the best path remains."""
     e1 = edges.select(F.col("origin").alias("a"), F.col("destination").alias("b"), F.col("weight").alias("w1"))
     e2 = edges.select(F.col("origin").alias("b"), F.col("destination").alias("c"), F.col("weight").alias("w2"))
     e3 = edges.select(F.col("origin").alias("c"), F.col("destination").alias("d"), F.col("weight").alias("w3"))
@@ -36,7 +38,9 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
         F.col("a").alias("origin"), F.col("c").alias("destination"), (F.col("w1") + F.col("w2")).alias("total"),
         F.lit(2).alias("legs"),
     )
-    three = two_full.join(e3, "c").where(
+    by_price = Window.partitionBy("a", "c").orderBy(F.col("w1") + F.col("w2"), "b")
+    cheap_middles = two_full.withColumn("_rank", F.row_number().over(by_price)).where(F.col("_rank") <= 2)
+    three = cheap_middles.join(e3, "c").where(
         (F.col("c") != F.col("d")) & (F.col("a") != F.col("d")) & (F.col("b") != F.col("d"))
     ).select(
         F.col("a").alias("origin"), F.col("d").alias("destination"),
