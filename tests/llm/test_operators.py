@@ -117,6 +117,18 @@ def test_best_products_are_exact(spark):
         assert own.vec_id.tolist() == want and own.score.tolist() == scores[want].tolist()
 
 
+def test_best_products_of_large_vectors_and_empty_tables(spark):
+    schema = "id long, vector array<long>"
+    x = np.random.default_rng(8).integers(-10**6, 10**6, (45, 6))
+    got = search.top_k(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], schema), "id % 20 = 0", k=50, block_rows=10).toPandas()
+    for q in (0, 20, 40):
+        want = [i for i in np.argsort(-(x @ x[q]), kind="stable") if i != q]
+        own = got[got.query_id == q].sort_values("rank")
+        assert own.vec_id.tolist() == want and own.score.tolist() == (x @ x[q])[want].tolist()
+    assert search.top_k(spark.createDataFrame([], schema), "id % 20 = 0").count() == 0
+    assert search.top_k(spark.createDataFrame([(20, [1, 2])], schema), "id % 20 = 0").count() == 0
+
+
 def test_article_without_surroundings(spark):
     # A made-up page.
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav><article><h1>Big &amp; new</h1>'
