@@ -3,7 +3,8 @@
 Documents are cut into snippets around content-defined anchors, so that every
 window of the wanted length lies in one snippet, together in one group with its
 equals elsewhere. A suffix array over each group's distinct snippets brings equal
-windows next to each other.
+windows next to each other. Where too many snippets differ for one task, their
+windows are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareclock.llm.filters import choose_documents, hash_filter, passes
@@ -209,6 +210,12 @@ def _snippets(docs: DataFrame, window: int, shared: np.ndarray | None) -> DataFr
     return docs.mapInArrow(run, "key long" if shared is None else "key long, doc_id long, at long, lead long, snippet binary")
 
 
+def _distinct(docs: DataFrame, window: int, keys: np.ndarray) -> DataFrame:
+    """(key, snippet_id, snippet, n, lead) of each different snippet of some keys."""
+    return _snippets(docs, window, keys).groupBy("key", F.xxhash64("snippet").alias("snippet_id"), "snippet").agg(
+        F.count("*").alias("n"), F.min("lead").alias("lead"))
+
+
 def _eights(texts: Bytes) -> np.ndarray:
     """Each byte with the seven after it, as one number."""
     out = np.concatenate([texts.data, np.zeros(8, np.uint8)]).astype(np.uint64)
@@ -238,6 +245,22 @@ def _repeats_of_group(window: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return run
 
 
+def _repeats_by_window(distinct: DataFrame, window: int) -> DataFrame:
+    """(key, snippet_id, start, end): what ``_repeats_of_group`` finds, for keys of any number of snippets.
+
+    Equal windows meet in an aggregate, as 128 bits of hashes, so no task holds
+    a key's snippets together.
+    """
+    own = F.substring("snippet", F.col("start") + 1, F.lit(window))
+    windows = distinct.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("snippet") - window))).select(
+        "key", "snippet_id", "start", "n", F.xxhash64(own).alias("one"), F.xxhash64(F.lit(1), own).alias("two"))
+    repeated = windows.groupBy("one", "two").agg(F.sum("n").alias("times")).where("times > 1").select("one", "two")
+    # Starts in a row have the same distance from their rank, and become one span.
+    rank = F.row_number().over(Window.partitionBy("key", "snippet_id").orderBy("start"))
+    return windows.join(repeated, ["one", "two"]).withColumn("run", F.col("start") - rank).groupBy("key", "snippet_id", "run").agg(
+        F.min("start").cast("long").alias("start"), (F.max("start") + window).cast("long").alias("end")).drop("run")
+
+
 def _cut(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text, spans) without the bytes in their spans."""
 
@@ -272,13 +295,15 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keys = _snippets(docs, window, None).groupBy("key").count().where("count > 1")
-    snippets = _snippets(docs, window, hash_filter(keys, "key")).withColumn("snippet_id", F.xxhash64("snippet"))
+    shared = hash_filter(keys, "key")
     # Where snippets stand is kept; their texts are cut again rather than written.
-    members = snippets.select("key", "snippet_id", "doc_id", "at").checkpoint()
+    members = _snippets(docs, window, shared).select("key", F.xxhash64("snippet").alias("snippet_id"), "doc_id", "at").checkpoint()
     groups = 1 + members.count() // GROUP_SNIPPETS
-    distinct = snippets.groupBy("key", "snippet_id", "snippet").agg(F.count("*").alias("n"), F.min("lead").alias("lead"))
-    repeats = distinct.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
+    crowded = hash_filter(members.groupBy("key").count().where(F.col("count") > GROUP_SNIPPETS), "key")
+    repeats = _distinct(docs, window, shared & ~crowded).groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
         _repeats_of_group(window), "key long, snippet_id long, start long, end long")
+    if crowded.any():
+        repeats = repeats.union(_repeats_by_window(_distinct(docs, window, crowded).checkpoint(), window))
     spans = members.join(repeats, ["key", "snippet_id"])
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct(
         (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias("spans")).checkpoint()

@@ -63,6 +63,24 @@ def test_repeated_bytes_go_everywhere(docs, texts):
         assert bytes(got[i].kept) == bytes(b for b, g in zip(d, gone, strict=True) if not g)
 
 
+def test_repeats_between_other_words_never_meet_in_one_task(spark, monkeypatch):
+    rng = random.Random(2)
+    passage = "".join(rng.choices("abcdefgh ", k=500))
+    texts = ["".join(rng.choices("abcdefgh ", k=300)) + passage + "".join(rng.choices("abcdefgh ", k=300)) for _ in range(60)]
+    texts += texts[:2]
+    in_task = suffixes._repeats_of_group
+
+    def bounded(window):
+        def run(group):
+            assert group.groupby("key").size().max() <= 10
+            return in_task(window)(group)
+        return run
+
+    monkeypatch.setattr(suffixes, "GROUP_SNIPPETS", 10)
+    monkeypatch.setattr(suffixes, "_repeats_of_group", bounded)
+    test_repeated_bytes_go_everywhere(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 def test_suffix_array_sorts_suffixes():
     rng = random.Random(1)
     for _ in range(2000):
