@@ -4,12 +4,14 @@ Texts become templates: numbers, names (capitalised words) and units that
 follow a number turn into typed slots. Slots of one type that only a single
 character separates become one. Template windows of documents and benchmark items are joined by hash; the
 slots of aligned windows must then agree: one value of the item stands for one
-value in the document throughout.
+value in the document throughout. Windows of plain words in lower case are joined
+as well: they find word-for-word copies of texts in capitals, of short items and
+of items made mostly of names and numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fareclock.llm.filters import hash_filter, passes
 from fareclock.llm.sharing import share
-from fareclock.llm.text import Bytes, pieces, split_words, text_bytes, window_hashes, within_rows
+from fareclock.llm.text import Bytes, Words, pieces, split_words, text_bytes, window_hashes, within_rows
 
 WINDOW_WORDS = 5
 LEAST_SHARE = 0.8
@@ -43,13 +45,12 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hashes_of(UNITS)
 
 
-def templates(texts: Bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(codes, slot values, offsets) of every row's template.
+def templates(texts: Bytes, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(codes, slot values, offsets) of every row's template; ``words`` are those of the texts in lower case.
 
     A literal word's code is its hash in lower case and its slot value is 0. A
     slot's code is that of its type, its value the hash of what filled it.
     """
-    words = split_words(texts.lower(), _ENDS_WORD)
     if not len(words.hashes):
         return words.hashes, words.hashes, words.offsets
     first = texts.data[words.starts]
@@ -71,52 +72,66 @@ def templates(texts: Bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(slot, _SLOT_CODES[kind[at]], values), np.where(slot, values | np.uint64(1), 0), np.searchsorted(at, words.offsets)
 
 
-def template_windows(docs: DataFrame, key: str, wanted: np.ndarray | None = None, window: int = WINDOW_WORDS) -> DataFrame:
-    """(key, place, hash, slots) of template windows with enough literal words.
+def text_windows(docs: DataFrame, key: str, wanted: np.ndarray | None = None, window: int = WINDOW_WORDS,
+                 lengths: Sequence[int] = ()) -> DataFrame:
+    """(key, plain, place, hash, slots) of template windows with enough literal words, and of windows of plain words.
 
     Windows outside the set of hashes ``wanted`` are left out. ``slots`` holds the value in each of the window's words.
+    Plain windows have the given ``lengths``; without ``wanted`` they have ``window`` words, or a shorter text's own number.
     """
     load = share(docs.sparkSession, wanted)
-    schema = pa.schema([("key", pa.int64()), ("place", pa.int64()), ("hash", pa.int64()), ("slots", pa.list_(pa.int64()))])
+    schema = pa.schema([("key", pa.int64()), ("plain", pa.bool_()), ("place", pa.int64()), ("hash", pa.int64()), ("slots", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = load()
         for batch in (p for b in batches for p in pieces(b)):
-            codes, values, offsets = templates(text_bytes(batch.column("text")))
-            hashes = window_hashes(codes, window)
-            literal = np.concatenate([[0], np.cumsum(values == 0)])
-            good = within_rows(offsets, window, len(hashes)) & (literal[window:][:len(hashes)] - literal[:len(hashes)] >= LEAST_LITERALS)
-            if wanted is not None:
-                good &= passes(bitmap, hashes)
-            at = np.flatnonzero(good)
-            row = np.searchsorted(offsets, at, "right") - 1
-            slots = values[at[:, None] + np.arange(window)].view(np.int64).reshape(-1)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("key").take(pa.array(row)), pa.array(at - offsets[row]), pa.array(hashes[at].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * window), pa.array(slots))], schema=schema)
+            texts = text_bytes(batch.column("text"))
+            words = split_words(texts.lower(), _ENDS_WORD)
+            none = np.zeros(len(words.hashes), np.uint64)
+            for plain, length, (codes, values, offsets) in [(False, window, templates(texts, words)), *(
+                    (True, n, (words.hashes, none, words.offsets)) for n in (range(1, window + 1) if wanted is None else lengths))]:
+                hashes = window_hashes(codes, length)
+                good = within_rows(offsets, length, len(hashes))
+                if not plain:
+                    literal = np.concatenate([[0], np.cumsum(values == 0)])
+                    good &= literal[window:][:len(hashes)] - literal[:len(hashes)] >= LEAST_LITERALS
+                elif wanted is None and length < window:
+                    good &= np.repeat(np.diff(offsets), np.diff(offsets))[:len(hashes)] == length
+                if wanted is not None:
+                    good &= passes(bitmap, hashes)
+                at = np.flatnonzero(good)
+                row = np.searchsorted(offsets, at, "right") - 1
+                slots = values[at[:, None] + np.arange(length)].view(np.int64).reshape(-1)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("key").take(pa.array(row)), pa.array(np.full(len(at), plain)), pa.array(at - offsets[row]),
+                    pa.array(hashes[at].view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * length), pa.array(slots))], schema=schema)
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col("text").cast("string")).mapInArrow(
-        run, "key long, place long, hash long, slots array<long>")
+        run, "key long, plain boolean, place long, hash long, slots array<long>")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, least_share: float = LEAST_SHARE) -> DataFrame:
     """(doc_id, item_id, share, verbatim) of documents that hold a benchmark item.
 
     share is the part of the item's template windows that the document holds in
-    alignments whose slots agree; pairs below ``least_share`` are left out.
-    verbatim says that all slots also have the item's own values. Windows with
-    fewer than three literal words are no evidence, and neither are items that
-    have no other windows, nor null or empty texts. Repeated rows of a document
+    alignments whose slots agree, or of its plain windows if that is more; pairs
+    below ``least_share`` are left out. verbatim says that all slots also have
+    the item's own values. Template windows with fewer than three literal words
+    are no evidence. An item of fewer than ``window`` words is found wherever
+    exactly these words stand; null or empty texts are never found. Repeated rows of a document
     or an item count once; other columns are ignored. Documents are filtered by
     a bitmap of fixed size before the join, whatever the benchmark's size.
     """
-    items = template_windows(benchmark, "item_id", window=window).where("key IS NOT NULL").distinct().checkpoint()
-    found = template_windows(docs, "doc_id", hash_filter(items, "hash"), window)
-    sizes = items.groupBy("key").agg(F.countDistinct("place").alias("windows")).withColumnRenamed("key", "item_id")
-    aligned = found.select(F.col("key").alias("doc_id"), F.col("place").alias("at"), "hash", F.col("slots").alias("own")).join(
-        items.select(F.col("key").alias("item_id"), "place", "hash", "slots"), "hash").select(
-        "doc_id", "item_id", "place", (F.col("at") - F.col("place")).alias("shift"), "slots", "own")
-    where = ["doc_id", "item_id", "shift"]
+    items = text_windows(benchmark, "item_id", window=window).where("key IS NOT NULL").distinct().checkpoint()
+    # At most ``window`` rows.
+    lengths = [r["n"] for r in items.where("plain").select(F.size("slots").alias("n")).distinct().collect()]
+    found = text_windows(docs, "doc_id", hash_filter(items, "hash"), window, lengths)
+    sizes = items.groupBy("key", "plain").agg(F.countDistinct("place").alias("windows")).withColumnRenamed("key", "item_id")
+    aligned = found.select(F.col("key").alias("doc_id"), "plain", F.col("place").alias("at"), "hash", F.col("slots").alias("own")).join(
+        items.select(F.col("key").alias("item_id"), "plain", "place", "hash", "slots"), ["hash", "plain"]).select(
+        "doc_id", "item_id", "plain", "place", (F.col("at") - F.col("place")).alias("shift"), "slots", "own")
+    where = ["doc_id", "item_id", "plain", "shift"]
     pairs = aligned.select(*where, "place", F.explode(F.arrays_zip("slots", "own")).alias("slot"))
     # One row per item value, then per alignment.
     by_value = pairs.groupBy(*where, "slot.slots").agg(
@@ -124,7 +139,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     by_shift = by_value.groupBy(*where).agg(
         F.bool_and(F.expr("low = high")).alias("agree"), F.bool_and(F.expr("low = slots AND high = slots")).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-    return by_shift.where("agree").groupBy("doc_id", "item_id").agg(
+    shares = by_shift.where("agree").groupBy("doc_id", "item_id", "plain").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"), F.bool_and("verbatim").alias("verbatim"),
-    ).join(sizes, "item_id").select("doc_id", "item_id", (F.col("held") / F.col("windows")).alias("share"), "verbatim").where(
-        F.col("share") >= least_share)
+    ).join(sizes, ["item_id", "plain"]).withColumn("share", F.col("held") / F.col("windows")).where(F.col("share") >= least_share)
+    # Templates know the slots, so they decide on verbatim where they found the item.
+    return shares.groupBy("doc_id", "item_id").agg(
+        F.max("share").alias("share"), F.min_by(F.expr("verbatim AND (NOT plain OR held = windows)"), "plain").alias("verbatim"))

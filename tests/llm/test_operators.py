@@ -123,6 +123,15 @@ def test_leaks_with_other_values_are_found(spark):
     assert got == {(1, 7): True, (2, 7): False}
 
 
+def test_leaks_without_usable_templates_are_found(spark):
+    item = "A train leaves Boston at 9 and travels 120 miles before it stops near Denver for 45 minutes to rest."
+    docs = spark.createDataFrame([(1, "NOW READ: " + item.upper()), (2, "They asked: who wrote Hamlet? Nobody knew."), (3, "Who wrote it? Hamlet did."),
+                                  (4, "See Anna Berg 12 Carl Dorn 15 Emil Falk 19 there.")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item), (8, "Who wrote Hamlet?"), (9, "Anna Berg 12 Carl Dorn 15 Emil Falk 19")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.share, r.verbatim) for r in decontamination.contaminated(docs, bench).collect()}
+    assert got == {(1, 7): (1, True), (2, 8): (1, True), (4, 9): (1, True)}
+
+
 def test_best_products_are_exact(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.integers(-20, 20, (120, 8)), np.ones((30, 8), int)])
