@@ -4,7 +4,7 @@ Texts become templates: numbers, names (capitalised words) and units that
 follow a number turn into typed slots. Slots of one type that only a single
 character separates become one. Template windows of documents and benchmark items are joined by hash; the
 slots of aligned windows must then agree: one value of the item stands for one
-value in the document throughout. Windows of plain words in lower case are joined
+value in the document, and windows with another value do not count. Windows of plain words in lower case are joined
 as well: they find word-for-word copies of texts in capitals, of short items and
 of items made mostly of names and numbers.
 """
@@ -114,9 +114,10 @@ def text_windows(docs: DataFrame, key: str, wanted: np.ndarray | None = None, wi
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, least_share: float = LEAST_SHARE) -> DataFrame:
     """(doc_id, item_id, share, verbatim) of documents that hold a benchmark item.
 
-    share is the part of the item's template windows that the document holds in
-    alignments whose slots agree, or of its plain windows if that is more; pairs
-    below ``least_share`` are left out. verbatim says that all slots also have
+    share is the part of the item's template windows that the document holds, or
+    of its plain windows if that is more. Within an alignment each value of the
+    item has a most frequent counterpart; windows with another one count neither
+    as held nor as missing. Pairs below ``least_share`` are left out. verbatim says that all slots also have
     the item's own values. Template windows with fewer than three literal words
     are no evidence. An item of fewer than ``window`` words is found wherever
     exactly these words stand; null or empty texts are never found. Repeated rows of a document
@@ -133,15 +134,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
         "doc_id", "item_id", "plain", "place", (F.col("at") - F.col("place")).alias("shift"), "slots", "own")
     where = ["doc_id", "item_id", "plain", "shift"]
     pairs = aligned.select(*where, "place", F.explode(F.arrays_zip("slots", "own")).alias("slot"))
-    # One row per item value, then per alignment.
-    by_value = pairs.groupBy(*where, "slot.slots").agg(
-        F.min("slot.own").alias("low"), F.max("slot.own").alias("high"), F.collect_set("place").alias("places"))
+    # One row per pair of values, then per item value, then per alignment.
+    by_own = pairs.groupBy(*where, "slot.slots", "slot.own").agg(F.collect_set("place").alias("places"))
+    by_value = by_own.groupBy(*where, "slots").agg(
+        F.max(F.struct(F.size("places"), F.expr("own = slots"), "own")).getField("own").alias("most"),
+        F.collect_list(F.struct("own", "places")).alias("found"))
     by_shift = by_value.groupBy(*where).agg(
-        F.bool_and(F.expr("low = high")).alias("agree"), F.bool_and(F.expr("low = slots AND high = slots")).alias("verbatim"),
-        F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-    shares = by_shift.where("agree").groupBy("doc_id", "item_id", "plain").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"), F.bool_and("verbatim").alias("verbatim"),
-    ).join(sizes, ["item_id", "plain"]).withColumn("share", F.col("held") / F.col("windows")).where(F.col("share") >= least_share)
+        F.bool_and(F.expr("forall(found, x -> x.own = slots)")).alias("verbatim"),
+        F.flatten(F.collect_list(F.expr("flatten(found.places)"))).alias("places"),
+        F.flatten(F.collect_list(F.expr("flatten(filter(found, x -> x.own != most).places)"))).alias("apart"),
+    ).withColumn("places", F.array_except("places", "apart"))
+    shares = by_shift.groupBy("doc_id", "item_id", "plain").agg(
+        F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.flatten(F.collect_list("apart")).alias("apart"),
+        F.bool_and("verbatim").alias("verbatim"),
+    ).withColumn("held", F.size("places")).withColumn("apart", F.size(F.array_except("apart", "places"))    ).join(sizes, ["item_id", "plain"]).withColumn("share", F.expr("try_divide(held, windows - apart)")).where(F.col("share") >= least_share)
     # Templates know the slots, so they decide on verbatim where they found the item.
     return shares.groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.min_by(F.expr("verbatim AND (NOT plain OR held = windows)"), "plain").alias("verbatim"))

@@ -132,6 +132,17 @@ def test_leaks_without_usable_templates_are_found(spark):
     assert got == {(1, 7): (1, True), (2, 8): (1, True), (4, 9): (1, True)}
 
 
+def test_leaks_with_slots_that_partly_disagree_are_found(spark):
+    long = ("The farmer sold 14 crates of pears at the market and kept the rest for winter. The buyer who came last "
+            "paid with old coins that nobody in the village had seen for many years.")
+    short = "Anna has 5 apples in a bag and also 5 pears in a box; how many pieces of fruit does she have?"
+    docs = spark.createDataFrame([(1, "So: " + long.replace("The buyer", "A buyer").replace("14", "20")),
+                                  (2, short.replace("5 apples", "7 apples").replace("5 pears", "3 pears")), (3, short[:40])], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, long), (8, short)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.contaminated(docs, bench).collect()}
+    assert got == {(1, 7): False, (2, 8): False}
+
+
 def test_best_products_are_exact(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.integers(-20, 20, (120, 8)), np.ones((30, 8), int)])
