@@ -8,7 +8,7 @@ again. All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareclock.llm import decontamination, labelled, mixing, simhash, substrings, toxicity
@@ -26,9 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    later = simhash.near_duplicates(docs).where("doc_id > component_id").select("doc_id")
-    return docs.select(COLUMNS).join(later, "doc_id", "left_anti")
+    """Keep the first document of each near-duplicate group, and one row of each doc_id; rows without one all stay."""
+    known = docs.select(COLUMNS).where("doc_id IS NOT NULL")
+    later = simhash.near_duplicates(known).where("doc_id > component_id").select("doc_id")
+    return known.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"]).union(docs.select(COLUMNS).where("doc_id IS NULL"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +47,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, each with its number of copies."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies", "size", "source_size", "target", "taken")
-    return docs.select(COLUMNS).join(taken, "doc_id")
+    """The documents that the mix takes, each with its number of copies; a doc_id stands once or is null."""
+    mix = mixing.mix_sources(docs).checkpoint()
+    decided = ["copies", "size", "source_size", "target", "taken"]
+    known = docs.select(COLUMNS).join(mix.where("copies > 0").select("doc_id", *decided), "doc_id")
+    # Rows without doc_id that agree in source and size can swap their copies, so they are paired by rank.
+    alike = Window.partitionBy("mix_source", "size")
+    size = F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0)).cast("long")
+    rows = docs.select(COLUMNS).where("doc_id IS NULL").withColumn("mix_source", F.col("source")).withColumn("size", size).withColumn(
+        "rank", F.row_number().over(alike.orderBy(F.xxhash64("text"))))
+    own = mix.where("doc_id IS NULL").select(F.col("source").alias("mix_source"), *decided).withColumn(
+        "rank", F.row_number().over(alike.orderBy("copies"))).where("copies > 0").withColumnRenamed("mix_source", "of")
+    unnamed = rows.join(own, ["size", "rank"]).where(F.col("mix_source").eqNullSafe(F.col("of"))).select(*COLUMNS, *decided)
+    return known.select(*COLUMNS, *decided).union(unnamed)
 
 
 STAGES = [

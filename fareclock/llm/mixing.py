@@ -86,7 +86,7 @@ def _settler(seed: int, last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFr
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seed: int = 0) -> DataFrame:
     """How often a mix takes each row of ``docs`` (doc_id, text, source).
 
-    Returns (doc_id, size, source_size, target, copies, taken). size is the
+    Returns (doc_id, source, size, source_size, target, copies, taken). size is the
     number of words in the text (null: none); taken is copies times size. The
     sources, by code point with null last, weigh ``weights`` in turn; see
     ``source_targets``. A source's taken words miss its target by less than one
@@ -125,4 +125,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     for more in decided[1:]:
         every = every.union(more)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("part")).otherwise(0).cast("int")
-    return every.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return every.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from fareclock.llm import decontamination, extraction, labelled, language, mixing, quality, search, simhash, substrings, suffixes, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
@@ -106,12 +107,24 @@ def test_mix_meets_targets_and_repeats(docs):
     again = mixing.mix_sources(docs.repartition(5)).toPandas().sort_values("doc_id")
     assert rows.taken.tolist() == again.taken.tolist()
     assert (rows.taken <= 3 * rows["size"]).all()
-    rows = rows.merge(docs.select("doc_id", "source").toPandas())
     for _, own in rows.groupby("source", dropna=False):
         assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max()
     assert mixing.source_targets([10, 100], [5, 1], 3) == [30.0, 80.0]
 
 
+def test_pipeline_keeps_rows_without_id_and_repeated_rows_once(spark):
+    rng = random.Random(4)
+    rows = [(None if i % 3 == 0 else i, " ".join(rng.choices("abcdefghijklmnop", k=20 + i % 5)), "en", [None, "x", "y"][i % 4 % 3], 40) for i in range(60)]
+    docs = spark.createDataFrame(rows + [rows[1]] * 3, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").checkpoint()
+    ids = Counter(r.doc_id for r in kept.collect())
+    assert ids.pop(None) == 20 and set(ids.values()) == {1}
+    mixed = corpus_pipeline.mix_to_weights(spark, kept, "").toPandas()
+    assert mixed.text.is_unique and mixed.doc_id.isna().any()
+    for _, own in mixed.groupby("source", dropna=False):
+        assert abs(own.taken.sum() - own.target.iloc[0]) <= 24
+
+
 def test_leaks_with_other_values_are_found(spark):
     item = "A train leaves Boston at 9 and travels 120 miles before it stops near Denver for 45 minutes to rest."
     other = item.replace("Boston", "Oslo").replace("120", "75").replace("Denver", "Bergen").replace("45", "30")
