@@ -33,6 +33,11 @@ AROUND = frozenset("""ad ads advert adverts advertisement banner breadcrumb brea
 disclaimer disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices outbrain
 pager pagination popup promo promoted recommended related replies reply search share sharing sidebar signup social sponsor
 sponsored subscribe subscription taboola toolbar widget complementary contentinfo""".split())
+# Words that make compounds with those, as in "site-footer" or "share-buttons". Names with any other word, such as
+# "has-sidebar" or "category-social", say something about an article that they may well contain.
+BESIDE = frozenset("""area articles bar block body bottom box button buttons container fixed global group holder icon icons inner
+item items left link links list main media page panel post posts primary right secondary section site slot sticky stories
+thread top unit wrap wrapper""".split())
 WITHIN = frozenset("article body content entry main post story text".split())
 
 # Costs in favour of the main text (positive) or against it.
@@ -84,11 +89,13 @@ class _Blocks(HTMLParser):
         own.article = up.article or tag in ("article", "main")
         own.around |= tag in ("nav", "footer", "aside", "form", "dialog") or tag == "header" and not up.article
         if attrs and tag not in ("body", "html"):
-            names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in _TOKEN.findall(v.lower())}
+            names = [{w for w in _TOKEN.findall(name) if len(w) > 1}
+                     for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()]
             if names:
-                own.within |= not WITHIN.isdisjoint(names)
+                own.within |= any(not WITHIN.isdisjoint(name) for name in names)
                 # The header of an article is part of it.
-                own.around |= bool((names - {"header"} if own.article or own.within else names) & AROUND)
+                around = AROUND - {"header"} if own.article or own.within else AROUND
+                own.around |= any(name & around and name <= AROUND | BESIDE for name in names)
             own.unread |= any(k == "hidden" for k, _ in attrs)
         self.open.append(own)
 

@@ -191,6 +191,15 @@ def test_article_without_surroundings(spark):
     assert got == {1: (want, len(want)), 2: ("", 0)}
 
 
+@pytest.mark.parametrize("around", ["article class='post category-social'", "div class='content has-sidebar'", "div class='entry comments-open'"])
+def test_article_in_elements_named_after_their_surroundings(around):
+    # A made-up page.
+    text = "The old bridge was closed on Monday, and nobody in the town knows when it will open again."
+    page = f"<{around}><p>{text}</p><p>{text}</p><div class='share-buttons'>Tell your friends</div></{around.split()[0]}><div class='site-footer'>{text}</div>"
+    costs = [b.cost for b in extraction.read_blocks(page)]
+    assert [c > 0 for c in costs] == [True, True, False, False]
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(300):
