@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareclock.llm import decontamination, extraction, labelled, language, mixing, quality, search, simhash, substrings, suffixes, toxicity
+from fareclock.llm import (
+    decontamination, extraction, labelled, language, manifest, mixing, negatives, quality, search, simhash, substrings, suffixes, toxicity, weighted,
+)
+
+
+# Embeddings without null or non-finite components.
+FINITE = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,8 +28,7 @@ def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth embedding, on vectors in steps of 1/64."""
-    usable = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-    rows = _table(spark, data_dir, "embeddings").where(usable).select(
+    rows = _table(spark, data_dir, "embeddings").where(FINITE).select(
         F.col("vec_id").alias("id"), F.expr("transform(embedding, x -> floor(64 * double(x)))").alias("vector"))
     return search.top_k(rows, "id % 20 = 0").select(F.col("query_id"), "rank", "vec_id", "score")
 
@@ -82,3 +87,52 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once every repeated string of 200 bytes is removed."""
     return suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def checked_copies(docs: DataFrame) -> DataFrame:
+    """Digests and proofs of every document, and whether a copy still leads to the root.
+
+    ``docs`` has the columns of ``documents`` and ``copy_text``, the text as it
+    stands in the copy.
+    """
+
+    def digest(text: str) -> Column:
+        return manifest.row_digest(*map(F.col, ["doc_id", "source", "lang", "n_chars", text]))
+
+    rows = docs.select("source", F.col("doc_id").alias("id"), digest("text").alias("leaf"), digest("copy_text").alias("copy_leaf"))
+    return manifest.prove_rows(rows).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+        manifest.fold_path(F.col("copy_leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compared_versions(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are.
+
+    ``docs`` has doc_id, next_id (another document to compare with), text and
+    edited_text. ``keys`` identify a row, doc_id included; see
+    ``weighted.fingerprints`` for how they save a shuffle.
+    """
+    # A number for each row, so that repeated rows don't count as one text.
+    keys = [*keys, "row"]
+    versions = docs.withColumn("row", F.monotonically_increasing_id()).select(*keys, "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                           F.sha2("edited_text", 256).alias("edited_sha256"), F.explode(F.array(
+                               F.struct(F.lit(False).alias("edited"), F.col("text").alias("text")),
+                               F.struct(F.lit(True), F.col("edited_text")))).alias("v")).select("*", "v.*").drop("v")
+    about = ["next_id", "n_chars", "edited_sha256"]
+    prints = weighted.fingerprints(versions, [*keys, *about, "edited"])
+    both = prints.groupBy(*keys, *about).agg(
+        F.max(F.when(~F.col("edited"), F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint")).checkpoint()
+    other = both.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint")).dropDuplicates(["next_id"])
+    return both.join(other, "next_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        weighted.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        weighted.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth embedding, on vectors in steps of 1/256."""
+    rows = embeddings.where(FINITE).select(
+        F.col("vec_id").alias("id"), "label", F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
+    return negatives.hard_negatives(rows, "id % 100 = 0")
