@@ -118,7 +118,7 @@ def compared_versions(docs: DataFrame, keys: list[str]) -> DataFrame:
     versions = docs.withColumn("row", F.monotonically_increasing_id()).select(*keys, "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
                            F.sha2("edited_text", 256).alias("edited_sha256"), F.explode(F.array(
                                F.struct(F.lit(False).alias("edited"), F.col("text").alias("text")),
-                               F.struct(F.lit(True), F.col("edited_text")))).alias("v")).select("*", "v.*").drop("v")
+                               F.struct(F.lit(True).alias("edited"), F.col("edited_text").alias("text")))).alias("v")).select("*", "v.*").drop("v")
     about = ["next_id", "n_chars", "edited_sha256"]
     prints = weighted.fingerprints(versions, [*keys, *about, "edited"])
     both = prints.groupBy(*keys, *about).agg(
