@@ -110,20 +110,19 @@ def compared_versions(docs: DataFrame, keys: list[str]) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are.
 
     ``docs`` has doc_id, next_id (another document to compare with), text and
-    edited_text. ``keys`` identify a row, doc_id included; see
+    edited_text. ``keys`` identify a row and are not null; see
     ``weighted.fingerprints`` for how they save a shuffle.
     """
-    # A number for each row, so that repeated rows don't count as one text.
-    keys = [*keys, "row"]
-    versions = docs.withColumn("row", F.monotonically_increasing_id()).select(*keys, "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-                           F.sha2("edited_text", 256).alias("edited_sha256"), F.explode(F.array(
-                               F.struct(F.lit(False).alias("edited"), F.col("text").alias("text")),
-                               F.struct(F.lit(True).alias("edited"), F.col("edited_text").alias("text")))).alias("v")).select("*", "v.*").drop("v")
-    about = ["next_id", "n_chars", "edited_sha256"]
-    prints = weighted.fingerprints(versions, [*keys, *about, "edited"])
-    both = prints.groupBy(*keys, *about).agg(
+    versions = docs.select(*keys, F.explode(F.array(
+        F.struct(F.lit(False).alias("edited"), F.col("text").alias("text")),
+        F.struct(F.lit(True).alias("edited"), F.col("edited_text").alias("text")))).alias("v")).select(*keys, "v.*")
+    prints = weighted.fingerprints(versions, [*keys, "edited"]).groupBy(*keys).agg(
         F.max(F.when(~F.col("edited"), F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint")).checkpoint()
+        F.max(F.when(F.col("edited"), F.col("fingerprint"))).alias("edited_fingerprint"))
+    # The texts are read again from the same shuffle: carried along, these columns would be copied for every word.
+    about = docs.select(*keys, "doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                        F.sha2("edited_text", 256).alias("edited_sha256"))
+    both = about.join(prints, keys).checkpoint()
     other = both.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint")).dropDuplicates(["next_id"])
     return both.join(other, "next_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
