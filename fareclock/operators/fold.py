@@ -13,7 +13,8 @@ a whole key into one task. Elements are cut into (key, seq-bucket) groups of
 at most ``bucket_width`` log positions; a window per group finds inner
 anchors and per-group sums, and only one small summary row per group is
 shuffled by key to stitch the groups together. The whole fold costs one
-exchange of the elements, on (key, bucket).
+exchange of the elements, on (key, bucket). The summaries can also be stored:
+those of ranges that arrive in any order join into the same table.
 """
 
 from __future__ import annotations
@@ -58,80 +59,134 @@ def stored_elements(table: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(elements: DataFrame, bucket_width: int) -> DataFrame:
-    order = F.coalesce(F.col("seq"), F.lit(_FIRST))
-    return elements.withColumn("_ord", order).withColumn(
-        "_bucket", F.floor(F.col("_ord") / F.lit(float(bucket_width))).cast("long")
-    )
+def summarize(elements: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """One summary for each key and range of ``bucket_width`` log positions.
 
-
-def fold_elements(elements: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Fold elements into one row per key: min_price (FLOAT), unique_count,
-    the last element's cached_timestamp and the greatest mark as last_seq."""
-    group = KEY + ["_bucket"]
-    e = _bucketed(elements, bucket_width)
+    A summary has all that later folding can ask of its elements, in a fixed size:
+    the first element, the last cache time, the number of elements, the prices
+    after the first one, and the state since the last reset inside the range (null
+    without one). ``at`` is the range's number."""
+    order = F.coalesce(F.col("seq"), F.lit(_FIRST))
+    e = elements.withColumn("_ord", order).withColumn("at", F.floor(F.col("_ord") / F.lit(float(bucket_width))).cast("long"))
+    group = KEY + ["at"]
     in_order = Window.partitionBy(*group).orderBy("_ord")
-    whole = Window.partitionBy(*group)
     pos = F.col("_pos")
     e = e.withColumn("_pos", F.row_number().over(in_order)).withColumn("_prev_ct", F.lag("ct").over(in_order))
-    e = e.withColumn("_inner", (pos > 1) & F.col("ct").eqNullSafe(F.col("_prev_ct")))
-    e = e.withColumn("_apos", F.max(F.when(F.col("_inner"), pos)).over(whole))
-    apos = F.col("_apos")
-    groups = e.groupBy(*group).agg(
-        F.max(F.when(pos == 1, F.col("price"))).alias("_first_price"),
-        F.max(F.when(pos == 1, F.col("weight"))).alias("_first_w"),
-        F.min_by("ct", "_ord").alias("_first_ct"),
-        F.max_by("ct", "_ord").alias("_last_ct"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("price").alias("_total"),
-        F.sum(F.when(pos > 1, F.col("price"))).alias("_after_first"),
-        F.max(apos).alias("_apos"),
-        F.max(F.when(pos == apos, F.col("price"))).alias("_anchor_price"),
-        F.max(F.when(pos == apos, F.col("weight"))).alias("_anchor_w"),
-        F.count(F.when(pos > apos, F.lit(1))).alias("_after_anchor_n"),
-        F.sum(F.when(pos > apos, F.col("price"))).alias("_after_anchor"),
-        F.max("mark").alias("_mark"),
-    )
-    # Stitch the groups of each key: a group opens with an anchor when it is
-    # the key's first or its first cache time repeats the previous group's last.
-    by_bucket = Window.partitionBy(*KEY).orderBy("_bucket")
-    groups = groups.withColumn("_bpos", F.row_number().over(by_bucket)).withColumn(
-        "_prev_last_ct", F.lag("_last_ct").over(by_bucket)
-    )
-    has_anchor = (
-        F.col("_apos").isNotNull()
-        | (F.col("_bpos") == 1)
-        | F.col("_first_ct").eqNullSafe(F.col("_prev_last_ct"))
-    )
-    groups = groups.withColumn(
-        "_abucket", F.max(F.when(has_anchor, F.col("_bucket"))).over(Window.partitionBy(*KEY))
-    ).where(F.col("_bucket") >= F.col("_abucket"))
-    at = F.col("_bucket") == F.col("_abucket")
-    inner = F.col("_apos").isNotNull()
-    anchor_w = F.when(at, F.when(inner, F.col("_anchor_w")).otherwise(F.col("_first_w")))
-    anchor_p = F.when(at, F.when(inner, F.col("_anchor_price")).otherwise(F.col("_first_price")))
-    later_n = F.when(at, F.when(inner, F.col("_after_anchor_n")).otherwise(F.col("_n") - 1)).otherwise(F.col("_n"))
-    later_sum = F.coalesce(
-        F.when(at, F.when(inner, F.col("_after_anchor")).otherwise(F.col("_after_first"))).otherwise(F.col("_total")),
-        F.lit(0.0),
+    e = e.withColumn("_reset", F.when((pos > 1) & F.col("ct").eqNullSafe(F.col("_prev_ct")), pos))
+    e = e.withColumn("_reset", F.max("_reset").over(Window.partitionBy(*group)))
+    reset = F.col("_reset")
+    return e.groupBy(*group).agg(
+        F.max(F.when(pos == 1, F.col("price"))).alias("first_price"),
+        F.max(F.when(pos == 1, F.col("weight"))).alias("first_weight"),
+        F.min_by("ct", "_ord").alias("first_ct"),
+        F.max_by("ct", "_ord").alias("last_ct"),
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when(pos > 1, F.col("price"))), F.lit(0.0)).alias("later_sum"),
+        F.max(F.when(pos == reset, F.col("price"))).alias("reset_price"),
+        (F.max(F.when(pos == reset, F.col("weight"))) + F.count(F.when(pos > reset, F.lit(1)))).alias("reset_count"),
+        F.sum(F.when(pos == reset, F.col("price") * F.col("weight")).when(pos > reset, F.col("price"))).alias("reset_sum"),
+        F.max("mark").alias("mark"),
+        F.min("seq").alias("first_seq"),
     )
-    folded = groups.groupBy(*KEY).agg(
-        (F.sum(anchor_w) + F.sum(later_n)).alias("_count"),
-        (F.sum(anchor_p * anchor_w) + F.sum(later_sum)).alias("_price_sum"),
-        F.max(anchor_p).alias("_last_price"),
-        F.max_by("_last_ct", "_bucket").alias("cached_timestamp"),
-        F.max("_mark").alias("last_seq"),
+
+
+def join_summaries(parts: DataFrame, keys: list | None = None) -> DataFrame:
+    """One summary for each value of ``keys`` (the quote key) from those of its parts.
+
+    Parts follow each other by ``at``, and their log positions must not overlap.
+    Joining gives the same result however the parts are grouped on the way. The
+    result's ``at`` is that of the first part."""
+    keys = keys or KEY
+    in_order = Window.partitionBy(*keys).orderBy("at")
+    parts = parts.withColumn("_pos", F.row_number().over(in_order)).withColumn("_prev_ct", F.lag("last_ct").over(in_order))
+    first, inner = F.col("_pos") == 1, F.col("reset_count").isNotNull()
+    opens = ~first & F.col("first_ct").eqNullSafe(F.col("_prev_ct"))
+    parts = parts.withColumn("_last", F.max(F.when(inner | opens, F.col("_pos"))).over(Window.partitionBy(*keys)))
+    here, after = F.col("_pos") == F.col("_last"), F.col("_pos") > F.col("_last")
+    price = F.when(inner, F.col("reset_price")).otherwise(F.col("first_price"))
+    count = F.when(inner, F.col("reset_count")).otherwise(F.col("first_weight") + F.col("n") - 1)
+    total = F.when(inner, F.col("reset_sum")).otherwise(F.col("first_price") * F.col("first_weight") + F.col("later_sum"))
+    whole = F.col("first_price") + F.col("later_sum")
+    return parts.groupBy(*keys).agg(
+        F.min("at").alias("at"),
+        F.max(F.when(first, F.col("first_price"))).alias("first_price"),
+        F.max(F.when(first, F.col("first_weight"))).alias("first_weight"),
+        F.min_by("first_ct", "_pos").alias("first_ct"),
+        F.max_by("last_ct", "_pos").alias("last_ct"),
+        F.sum("n").alias("n"),
+        F.sum(F.when(first, F.col("later_sum")).otherwise(whole)).alias("later_sum"),
+        F.max(F.when(here, price)).alias("reset_price"),
+        F.sum(F.when(here, count).when(after, F.col("n"))).alias("reset_count"),
+        F.sum(F.when(here, total).when(after, whole)).alias("reset_sum"),
+        F.max("mark").alias("mark"),
+        F.min("first_seq").alias("first_seq"),
     )
-    return folded.select(
+
+
+def summarized_rows(summaries: DataFrame) -> DataFrame:
+    """The quote table's rows from one summary per key: min_price (FLOAT),
+    unique_count, the last element's cached_timestamp and the greatest mark as last_seq."""
+    inner = F.col("reset_count").isNotNull()
+    count = F.when(inner, F.col("reset_count")).otherwise(F.col("first_weight") + F.col("n") - 1)
+    total = F.when(inner, F.col("reset_sum")).otherwise(F.col("first_price") * F.col("first_weight") + F.col("later_sum"))
+    last = F.when(inner, F.col("reset_price")).otherwise(F.col("first_price"))
+    return summaries.select(
         *KEY,
         # A row that counts no fares keeps its price until a message follows.
-        F.coalesce(F.try_divide("_price_sum", "_count"), "_last_price").cast("float").alias("min_price"),
-        F.col("_count").cast("int").alias("unique_count"),
-        "cached_timestamp",
-        F.col("last_seq").cast("long").alias("last_seq"),
+        F.coalesce(F.try_divide(total, count), last).cast("float").alias("min_price"),
+        count.cast("int").alias("unique_count"),
+        F.col("last_ct").alias("cached_timestamp"),
+        F.col("mark").cast("long").alias("last_seq"),
     )
 
 
+def fold_elements(elements: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Fold elements into one quote table row per key."""
+    return summarized_rows(join_summaries(summarize(elements, bucket_width)))
+
+
+def history(table: DataFrame, messages: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """What the quote table held for each message's key right after that message.
+
+    Returns (seq, key, min_price, unique_count, cached_timestamp, next_seq), where
+    next_seq is the key's next message. Each range of a key is scanned on its own,
+    starting from the state that the ranges before it add up to, so that a key of
+    any size is spread over many tasks."""
+    elements = stored_elements(table).unionByName(message_elements(drop_replays(messages, table))).checkpoint()
+    parts = Window.partitionBy(*KEY).orderBy("at")
+    so_far = parts.rowsBetween(Window.unboundedPreceding, 0)
+    inner = F.col("reset_count").isNotNull()
+    s = summarize(elements, bucket_width).withColumn("_before_ct", F.lag("last_ct").over(parts)).withColumn("_at", F.row_number().over(parts))
+    begins = inner | (F.col("_at") == 1) | F.col("first_ct").eqNullSafe(F.col("_before_ct"))
+    s = s.withColumn("_n", F.sum("n").over(so_far)).withColumn("_sum", F.sum(F.col("first_price") + F.col("later_sum")).over(so_far))
+    state = F.struct(
+        F.when(inner, F.col("reset_count")).otherwise(F.col("first_weight") + F.col("n") - 1).alias("count"),
+        F.when(inner, F.col("reset_sum")).otherwise(F.col("first_price") * F.col("first_weight") + F.col("later_sum")).alias("total"),
+        F.col("_n").alias("n"), F.col("_sum").alias("sum"))
+    s = s.withColumn("_state", F.last(F.when(begins, state), ignorenulls=True).over(so_far))
+    s = s.select(*KEY, "at", "_before_ct", F.lead("first_seq").over(parts).alias("_next_part"), F.lag(F.struct(
+        (F.col("_state.count") + F.col("_n") - F.col("_state.n")).alias("count"),
+        (F.col("_state.total") + F.col("_sum") - F.col("_state.sum")).alias("total"))).over(parts).alias("_before"))
+
+    e = elements.withColumn("_ord", F.coalesce("seq", F.lit(_FIRST))).withColumn(
+        "at", F.floor(F.col("_ord") / F.lit(float(bucket_width))).cast("long")).join(s, KEY + ["at"])
+    in_order = Window.partitionBy(*KEY, "at").orderBy("_ord")
+    running = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    e = e.withColumn("_pos", F.row_number().over(in_order)).withColumn("_sum", F.sum("price").over(running)).withColumn(
+        "_prev_ct", F.lag("ct").over(in_order)).withColumn("next_seq", F.coalesce(F.lead("seq").over(in_order), "_next_part"))
+    opens = F.when(F.col("_pos") > 1, F.col("ct").eqNullSafe(F.col("_prev_ct"))).otherwise(
+        F.col("_before").isNull() | F.col("ct").eqNullSafe(F.col("_before_ct")))
+    since = F.struct("weight", "price", F.col("_pos").alias("n"), F.col("_sum").alias("sum"))
+    e = e.withColumn("_since", F.last(F.when(opens, since), ignorenulls=True).over(running))
+    fresh = F.col("_since").isNotNull()
+    count = F.when(fresh, F.col("_since.weight") + F.col("_pos") - F.col("_since.n")).otherwise(F.col("_before.count") + F.col("_pos"))
+    total = F.when(fresh, F.col("_since.price") * F.col("_since.weight") + F.col("_sum") - F.col("_since.sum")).otherwise(
+        F.col("_before.total") + F.col("_sum"))
+    return e.where(F.col("seq").isNotNull()).select(
+        "seq", *KEY, F.coalesce(F.try_divide(total, count), "price").cast("float").alias("min_price"),
+        count.cast("int").alias("unique_count"), F.col("ct").alias("cached_timestamp"), "next_seq")
+
+
 def fold_messages(messages: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """A fresh quote table from decoded messages alone."""
     return fold_elements(message_elements(messages), bucket_width)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fareclock.operators import messages, responses
 from fareclock.operators.sizing import with_global_position
 from fareclock.plans.common import decoded, parsed_responses, quotes
+from fareclock.schemas import MESSAGE_FIELDS
 from fareclock.session import new_run_folder
 from fareclock.sources import folders, tables
 
@@ -162,3 +163,35 @@ def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "message_publish")
     publish_messages(decoded(spark, data_dir), f"{run}/topic")
     return folders.read_topic(spark, f"{run}/topic").select("seq", "record_key", "record_value")
+
+
+def send_fares(raw: DataFrame, quarantine_dir: str, topic_dir: str | None = None, servers: str | None = None, topic: str | None = None) -> None:
+    """The collect job with a broker as its target, or a topic folder without ``servers``.
+
+    Each quote key's records are in one task and in publishing order: cycle,
+    horizon, response, then quote. The broker puts equal keys in one partition, so
+    their order lasts. Rejected responses go to ``quarantine_dir``."""
+    parsed = raw.transform(responses.parse_responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        responses.rejected_responses(parsed).write.mode("overwrite").parquet(quarantine_dir)
+        order = ["poll_id", "months_offset", "response_seq", "quote_pos"]
+        value = F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false"})
+        msgs = parsed.transform(responses.explode_quotes).transform(responses.to_messages)
+        records = msgs.select(*order, messages.record_key().alias("key"), value.alias("value"))
+        records = records.repartition("key").sortWithinPartitions(*order)
+        if servers:
+            # The broker source is an extra package of Spark's.
+            records.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        if topic_dir:
+            records.select("response_seq", "quote_pos", "key", "value").write.mode("overwrite").parquet(topic_dir)
+    finally:
+        parsed.unpersist()
+
+
+def kafka_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send all collected messages to the broker named in ``spark.fareclock.broker.servers`` and
+    ``spark.fareclock.broker.topic``, if any, and return the records from the topic folder beside it."""
+    run = new_run_folder(spark, "kafka_publish")
+    send_fares(tables.read_fare_responses(spark, data_dir), f"{run}/quarantine", f"{run}/topic",
+               spark.conf.get("spark.fareclock.broker.servers", None), spark.conf.get("spark.fareclock.broker.topic", "fare-quotes"))
+    return spark.read.parquet(f"{run}/topic")

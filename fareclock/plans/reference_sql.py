@@ -683,6 +683,72 @@ FROM scan WHERE {_DAYS} GROUP BY query_date"""
 
 # Every reference statement, by the query it checks. Jobs that write and
 # read back, and streams run to completion, share their batch statement.
+
+QUOTE_HISTORY_SQL = f"WITH {_DECODED},{_fold(_STORED_ELEMENTS + ' UNION ALL ' + _MESSAGE_ELEMENTS)}," + """
+states AS (
+  SELECT *, max(CASE WHEN rn = 1 OR ct IS NOT DISTINCT FROM prev_ct THEN rn END) OVER (k ROWS UNBOUNDED PRECEDING) AS since,
+    lead(mark) OVER k AS next_seq
+  FROM numbered
+  WINDOW k AS (PARTITION BY query_date, days_to_departure, origin, destination ORDER BY ord)
+)
+SELECT s.mark AS seq, s.query_date, s.days_to_departure, s.origin, s.destination,
+  CAST(sum(CASE WHEN e.rn = s.since THEN e.price * e.weight ELSE e.price END)
+       / sum(CASE WHEN e.rn = s.since THEN e.weight ELSE 1 END) AS FLOAT) AS min_price,
+  CAST(sum(CASE WHEN e.rn = s.since THEN e.weight ELSE 1 END) AS INTEGER) AS unique_count,
+  any_value(s.ct) AS cached_timestamp, any_value(s.next_seq) AS next_seq
+FROM states s JOIN states e ON e.query_date = s.query_date AND e.days_to_departure = s.days_to_departure
+  AND e.origin = s.origin AND e.destination = s.destination AND e.rn BETWEEN s.since AND s.rn
+WHERE s.mark IS NOT NULL GROUP BY ALL"""
+
+QUOTE_BACKFILL_SQL = f"WITH {_RESPONSES},\ninside AS (SELECT * FROM msgs WHERE {_REAL_DATE.format(d='query_date')} AND query_date BETWEEN '2025-03-01' AND '2025-03-31')," + _fold("""
+  SELECT query_date, days_to_departure, origin, destination, response_seq * 1048576 + quote_pos AS ord,
+         min_price AS price, unique_count AS weight, cached_timestamp AS ct, 0 AS mark FROM inside""") + """
+SELECT * EXCLUDE last_seq FROM merged
+UNION ALL SELECT * FROM quote_store WHERE query_date NOT IN (SELECT query_date FROM inside)"""
+
+MESSAGE_LINEAGE_SQL = f"WITH {_DECODED},\n{_RESPONSES}," + """
+times AS (SELECT seq, any_value(produced_at) AS produced_at FROM quote_topic GROUP BY seq),
+cycles AS (
+  SELECT DISTINCT p.poll_id, p.started_at, m.origin, m.destination
+  FROM fare_polls p JOIN msgs m USING (poll_id) WHERE p.finished_at IS NOT NULL
+),
+found AS (
+  SELECT d.seq, t.produced_at, max((c.started_at, c.poll_id)) AS c
+  FROM decoded d JOIN times t USING (seq)
+  LEFT JOIN cycles c ON c.origin = d.origin AND c.destination = d.destination AND c.started_at <= t.produced_at
+  GROUP BY ALL
+)
+SELECT seq, c[2] AS poll_id, CAST(floor((epoch_us(produced_at) - epoch_us(c[1])) / 1000000) AS BIGINT) AS delay_seconds FROM found"""
+
+_DATED_ROWS = _UPSERT_CHAIN + f""",
+dated AS (
+  SELECT route_rank, days_to_departure AS d, CAST(min_price AS DOUBLE) AS price, CAST(query_date AS DATE) AS q,
+    substr(query_date, 1, 7) AS month FROM scan WHERE {_DAYS} AND {_REAL_DATE.format(d='query_date')}
+)"""
+
+ADVICE_BACKTEST_SQL = _DATED_ROWS + """,
+months AS (SELECT DISTINCT month AS m FROM dated),
+days AS (SELECT m, route_rank, d, avg(price) AS p FROM dated JOIN months ON month < m GROUP BY ALL),
+won AS (SELECT m, route_rank, arg_min(d, (p, d)) AS d FROM days GROUP BY ALL),
+voted AS (SELECT m, d, count(*) AS n, min(route_rank) AS first FROM won GROUP BY ALL),
+advice AS (SELECT m, arg_min(d, (-n, first)) AS best_day FROM voted GROUP BY m),
+flights AS (
+  SELECT m, best_day, max(price) FILTER (d = best_day) AS paid, avg(price) FILTER (d <> best_day) AS usual
+  FROM dated JOIN advice ON m = month GROUP BY m, best_day, route_rank, q + CAST(d AS INTEGER)
+)
+SELECT m AS query_month, best_day, count(*) AS n_flights, avg(paid / usual) AS cost_ratio
+FROM flights WHERE paid IS NOT NULL AND usual > 0 GROUP BY ALL"""
+
+ROUTE_LEAD_DAY_TREND_SQL = _DATED_ROWS + """,
+weekly AS (SELECT route_rank, CAST(date_trunc('week', q) AS DATE) AS w, d, avg(price) AS p FROM dated GROUP BY ALL),
+best AS (SELECT route_rank, w, arg_min(d, (p, d)) AS b FROM weekly GROUP BY ALL)
+SELECT c.route_rank, c.w AS week_start, c.d AS days_to_departure, c.p AS avg_price,
+  CASE WHEN o.p <> 0 THEN c.p / o.p END AS price_ratio, n.b AS best_day, n.b - l.b AS best_day_shift
+FROM weekly c JOIN best n USING (route_rank, w)
+LEFT JOIN weekly o ON o.route_rank = c.route_rank AND o.w = c.w - 7 AND o.d = c.d
+LEFT JOIN best l ON l.route_rank = c.route_rank AND l.w = c.w - 7"""
+
+
 REFERENCE_SQL = {
     "message_decode": MESSAGE_DECODE_SQL,
     "quote_fold": QUOTE_FOLD_SQL,
@@ -754,4 +820,9 @@ REFERENCE_SQL = {
     "fare_index": FARE_INDEX_SQL,
     "merged_audit": MERGED_AUDIT_SQL,
     "message_stream": MESSAGE_STREAM_SQL,
+    "message_lineage": MESSAGE_LINEAGE_SQL,
+    "quote_history": QUOTE_HISTORY_SQL,
+    "quote_backfill": QUOTE_BACKFILL_SQL,
+    "advice_backtest": ADVICE_BACKTEST_SQL,
+    "route_lead_day_trend": ROUTE_LEAD_DAY_TREND_SQL,
 }

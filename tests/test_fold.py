@@ -118,3 +118,22 @@ def test_lookup_attaches_exact_key_only(spark):
     )
     got = {r.seq: r.stored_unique_count for r in fold.lookup_stored(msgs, store).collect()}
     assert got == {1: 2, 2: None}
+
+
+def test_history_keeps_every_state(spark):
+    """Made-up fares of one key, with ranges of every width."""
+    fares = [(100.0, "A"), (200.0, "B"), (200.0, "B"), (300.0, "A"), (50.0, None), (70.0, None), (80.0, "A"), (90.0, "C")]
+    msgs = spark.createDataFrame([("d", 1, "X", "Y", p, 1, t, s) for s, (p, t) in enumerate(fares)],
+                                 "query_date string, days_to_departure int, origin string, destination string, min_price double, "
+                                 "unique_count int, cached_timestamp string, seq long")
+    none = spark.createDataFrame([], STORE)
+    stored = spark.createDataFrame([("d", 1, "X", "Y", 10.0, 3, "A")], STORE)
+    for width in (1, 2, 3, 100):
+        got = fold.history(none, msgs, width).orderBy("seq").collect()
+        assert [r.min_price for r in got][:4] == [100, 150, 200, 250] and [r.unique_count for r in got] == [1, 2, 1, 2, 3, 1, 2, 3]
+        assert [r.next_seq for r in got] == [1, 2, 3, 4, 5, 6, 7, None]
+        for table in (none, stored):
+            last = [r for r in fold.history(table, msgs, width).collect() if r.next_seq is None]
+            want = fold.upsert(table, msgs).collect()
+            assert [(r.min_price, r.unique_count, r.cached_timestamp, r.seq) for r in last] == [
+                (r.min_price, r.unique_count, r.cached_timestamp, r.last_seq) for r in want]

@@ -4,7 +4,7 @@ import pytest
 
 from compare import duckdb_rows, same_rows
 from fareclock.operators import fold
-from fareclock.plans import collect, ingest, insights, learning, monitoring, network, report
+from fareclock.plans import collect, ingest, insights, learning, maintenance, monitoring, network, report
 from fareclock.plans.common import decoded
 from fareclock.plans.reference_sql import REFERENCE_SQL
 from fareclock.sources import tables
@@ -44,6 +44,9 @@ QUERIES = {
     "reject_summary": monitoring.reject_summary, "best_day_by_weekday": report.best_day_by_weekday,
     "fare_index": insights.fare_index, "merged_audit": insights.merged_audit,
     "message_stream": streaming.message_stream,
+    "message_lineage": monitoring.message_lineage,
+    "quote_history": ingest.quote_history, "quote_backfill": maintenance.quote_backfill,
+    "advice_backtest": report.advice_backtest, "route_lead_day_trend": report.route_lead_day_trend,
 }
 
 
