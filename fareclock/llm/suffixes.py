@@ -178,7 +178,8 @@ def _snippets(docs: DataFrame, window: int, shared: np.ndarray | None) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = load()
-        for batch in (p for b in batches for p in pieces(b, most_bytes=1 << 20)):
+        # A dozen numbers for each byte are held at once, so pieces are small.
+        for batch in (p for b in batches for p in pieces(b, most_bytes=1 << 18)):
             texts = text_bytes(batch.column("text"))
             eight = _eights(texts)
             count = len(texts.data) - window + 1

@@ -243,3 +243,15 @@ def test_odd_and_empty_tables(docs, none):
     assert {r.lang_pred for r in language.identify_languages(docs, empty).collect()} == {"und"}
     found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, language.fit_languages(docs)).collect()}
     assert found[0] == found[1] == found[2] == "und" and found[3] in "xy"
+
+
+def test_fitting_in_a_task_gives_the_same_model(spark):
+    """Made-up labelled texts: documents with label 1 hold one more word."""
+    rows = [(i, f"plain words {i % 7} " + ("nasty " * (i % 3) if i % 2 else ""), "xx") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(text LIKE '%nasty%') AS toxic")
+    here = toxicity.fit_toxicity(labelled.training_sample(docs, labels, "toxic", labels.doc_id >= 0))
+    there = labelled.fit_in_task(toxicity.fit_toxicity, docs, labels, "toxic", labels.doc_id >= 0)
+    scores = [{r.doc_id: r.score for r in toxicity.score_toxicity(docs, m).collect()} for m in (here, there)]
+    assert scores[0] == scores[1] and scores[0][1] > scores[0][0]
+    assert labelled.fit_in_task(len, docs.limit(0), labels, "toxic", labels.doc_id >= 0) == 0
