@@ -1,7 +1,8 @@
 """JSON validation on Spark's VARIANT type.
 
 Bodies and topic values are parsed once with ``try_parse_json`` (invalid
-text, a byte-order mark, truncation or a repeated key give null). Field types
+text, a byte-order mark or truncation give null; of a repeated name the last
+value counts). Field types
 come from ``schema_of_variant`` so that a quoted number is told apart from a
 number and an absent field from a JSON null, which a typed ``from_json``
 schema cannot do.
@@ -9,7 +10,7 @@ schema cannot do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that is a JSON object: optional JSON white space, then an opening brace.
@@ -19,6 +20,15 @@ OBJECT_START = r"^[ \t\n\r]*\{"
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
+def with_parsed_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: the JSON in ``text`` as a VARIANT, null if it is malformed.
+
+    Spark's own default rejects objects that repeat a name, so this turns on the
+    session's setting that accepts them."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.withColumn(name, F.try_parse_json(text))
+
+
 def is_json_object_text(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed as JSON and its top level is an object."""
     return F.coalesce(parsed.isNotNull() & text.rlike(OBJECT_START), F.lit(False))

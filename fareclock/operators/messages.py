@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareclock.functions.jsontypes import is_integer_type, is_json_object_text, is_number_type, json_type
+from fareclock.functions.jsontypes import is_integer_type, is_json_object_text, is_number_type, json_type, with_parsed_json
 from fareclock.operators.sizing import spread
 from fareclock.schemas import KEY, MESSAGE_FIELDS
 
@@ -34,7 +34,7 @@ def classify_records(topic: DataFrame) -> DataFrame:
     wrong JSON type, an integer out of INT range, or a cache time that is not
     text)."""
     v = F.col("_v")
-    rows = topic.withColumn("_v", F.try_parse_json("record_value"))
+    rows = with_parsed_json(topic, "record_value", "_v")
     rows = rows.withColumn("_obj", is_json_object_text(F.col("record_value"), v))
     kinds = {f: _typed(v, f) for f in MESSAGE_FIELDS}
     rows = rows.select("*", *[kinds[f].alias(f"_t_{f}") for f in MESSAGE_FIELDS])

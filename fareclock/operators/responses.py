@@ -17,6 +17,7 @@ from fareclock.functions.jsontypes import (
     is_json_object_text,
     is_number_type,
     json_type,
+    with_parsed_json,
 )
 from fareclock.functions.timeparse import lead_days
 from fareclock.operators.sizing import spread
@@ -55,7 +56,7 @@ def parse_responses(landed: DataFrame) -> DataFrame:
     Repeated landings are collapsed after parsing: the aggregate keeps later
     filters on ``reject_reason`` from being pushed below the parse, where the
     optimizer would inline the parsed body into each reference."""
-    parsed = spread(landed.where(F.col("body").isNotNull())).withColumn("_v", F.try_parse_json("body"))
+    parsed = with_parsed_json(spread(landed.where(F.col("body").isNotNull())), "body", "_v")
     parsed = parsed.withColumn("_is_object", is_json_object_text(F.col("body"), F.col("_v")))
     parsed = parsed.withColumn(
         "quotes", F.when(F.col("_is_object"), F.try_variant_get("_v", "$.Quotes", "array<variant>"))

@@ -11,6 +11,7 @@ age; this module removes none.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +55,12 @@ def table_files(spark: SparkSession, root: str, version: int | None = None) -> D
     return folders.read_version(spark, f"{root}/files", version, _FILES)
 
 
-def append_rows(df: DataFrame, root: str) -> int:
-    """Add rows of the quote table, one file per query day, and return the new version."""
-    spark = df.sparkSession
+def append_rows(root: str, *batches: DataFrame) -> int:
+    """Add rows of the quote table, one file per query day and batch, and return the new version."""
+    spark = batches[0].sparkSession
     latest = folders.latest_version(spark, f"{root}/files")
-    new = _write_files(df.withColumn(DAY, day_part(F.col("query_date"))).repartition(DAY), root)
+    parts = [b.withColumn(DAY, day_part(F.col("query_date"))).repartition(DAY) for b in batches]
+    new = _write_files(reduce(DataFrame.union, parts), root)
     return _commit(table_files(spark, root, latest).union(new), root, 0 if latest is None else latest + 1)
 
 

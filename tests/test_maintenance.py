@@ -23,7 +23,7 @@ def rows_of(df):
 def test_readers_see_the_table_before_or_after_compaction(spark, scratch):
     days = ["2025-01-01", "2025-01-02", "", "2025-13-99 "]
     for _ in range(3):
-        before = snapshots.append_rows(quotes(spark, days), scratch)
+        before = snapshots.append_rows(scratch, quotes(spark, days))
     old = snapshots.read_table(spark, scratch)
     expected = rows_of(old)
     assert len(expected) == 36
@@ -39,9 +39,9 @@ def test_readers_see_the_table_before_or_after_compaction(spark, scratch):
 
 
 def test_compact_days_are_left_alone(spark, scratch):
-    snapshots.append_rows(quotes(spark, ["2025-01-01", "2025-01-02"]), scratch)
+    snapshots.append_rows(scratch, quotes(spark, ["2025-01-01", "2025-01-02"]))
     assert snapshots.compact(spark, scratch) is None
-    snapshots.append_rows(quotes(spark, ["2025-01-02"]), scratch)
+    snapshots.append_rows(scratch, quotes(spark, ["2025-01-02"]))
     quiet = {r.path for r in snapshots.table_files(spark, scratch).where("day_part = '2025-01-01'").collect()}
     assert snapshots.compact(spark, scratch) == 2
     after = {r.path for r in snapshots.table_files(spark, scratch).collect()}
@@ -49,13 +49,14 @@ def test_compact_days_are_left_alone(spark, scratch):
     assert snapshots.compact(spark, scratch) is None
 
 
-def test_large_days_keep_several_files_and_empty_tables_none(spark, scratch):
-    snapshots.append_rows(quotes(spark, [], 0), scratch)
+def test_large_days_lose_no_row_and_empty_tables_stay_empty(spark, scratch):
+    snapshots.append_rows(scratch, quotes(spark, [], 0))
     assert maintenance.compacted_rows(spark, scratch).count() == 0
     for _ in range(6):
-        snapshots.append_rows(quotes(spark, ["2025-01-01"], 200), scratch)
+        snapshots.append_rows(scratch, quotes(spark, ["2025-01-01"], 200))
     size = snapshots.table_files(spark, scratch).selectExpr("sum(bytes)").first()[0]
     snapshots.compact(spark, scratch, size // 3 + 1)
+    assert snapshots.table_files(spark, scratch).count() <= 3
     got = maintenance.compacted_rows(spark, scratch)
     assert got.count() == 1200
     assert snapshots.table_files(spark, scratch).count() == 1
@@ -87,3 +88,20 @@ def test_segments_in_any_order_equal_one_merge(spark, scratch):
                                     [tuple(r) for r in want.collect()], rel=1e-6)
                 assert ok, why
         assert maintenance.merge_segment(spark, segment, first, root) is None
+
+
+def test_repair_replaces_whole_days_and_no_others(spark, scratch):
+    days = ["2025-03-01", "2025-03-02", "2025-03-03"]
+    snapshots.append_rows(scratch, quotes(spark, days))
+    files = {r.day_part: r.path for r in snapshots.table_files(spark, scratch).collect()}
+    new = [("2025-03-02", 1, "A", "b ", 50.0, 1, "x", 7, 0), ("2025-03-02", 1, "A", "b ", 70.0, 1, "y", 7, 1),
+           ("2025-03-04", 1, "A", "Z", 5.0, 1, "x", 8, 0), ("2025-03-01", 9, "A", "Z", 5.0, 1, "x", 9, 0), ("2025-03-0x", 9, "A", "Z", 5.0, 1, "x", 9, 1)]
+    msgs = spark.createDataFrame(new, "query_date string, days_to_departure int, origin string, destination string, min_price double, "
+                                      "unique_count int, cached_timestamp string, response_seq long, quote_pos int")
+    for _ in range(2):
+        maintenance.repair_days(msgs, scratch, "2025-03-02", "2025-03-04")
+        rows = snapshots.read_table(spark, scratch).collect()
+        assert sorted(r.query_date for r in rows) == ["2025-03-01"] * 3 + ["2025-03-02"] + ["2025-03-03"] * 3 + ["2025-03-04"]
+        assert [r.min_price for r in rows if r.query_date == "2025-03-02"] == [60.0]
+        now = {r.day_part: r.path for r in snapshots.table_files(spark, scratch).collect()}
+        assert all(now[d] == files[d] for d in (days[0], days[2]))

@@ -18,6 +18,7 @@ RECORDS = [
     (11, GOOD.replace('}', ', "extra": [1]}'), None),
     (12, GOOD.replace('"destination": "B"', '"destination": "B "'), None),
     (13, GOOD.replace('"days_to_departure": 4', '"days_to_departure": 4.5'), "bad_type"),
+    (14, GOOD.replace('}', ', "extra": 1, "extra": 2, "min_price": 7.5}'), None),
     (1, GOOD, None),
 ]
 
@@ -35,6 +36,8 @@ def test_decode_and_reject_reasons(spark):
     assert set(decoded) == {s for s, _, why in RECORDS if not why}
     assert decoded[9].cached_timestamp is None and decoded[10].cached_timestamp is None
     assert decoded[12].destination == "B "
+    # Of a repeated name the last value counts.
+    assert decoded[14].min_price == 7.5 and decoded[11].min_price == 602.0
 
 
 def test_publish_round_trip(spark):

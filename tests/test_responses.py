@@ -60,3 +60,9 @@ def test_request_plan_uses_28_day_horizons(spark):
     got = responses.plan_requests(routes, "2024-01-31").orderBy("months_offset").collect()
     assert [str(r.departure_date) for r in got] == ["2024-01-31", "2024-02-28"]
     assert got[1].path == "US/USD/en-US/ATL/LAX/2024-02-28"
+
+
+def test_last_value_of_a_repeated_name_counts(spark):
+    body = BODY.replace('"MinPrice": 120', '"MinPrice": 1, "MinPrice": 130').replace('"Carriers": [', '"Carriers": 5, "Carriers": [')
+    got = responses.messages_from_responses(frame(spark, [body])).orderBy("quote_pos").collect()
+    assert [r.min_price for r in got] == [130.0, 99.5]
