@@ -75,7 +75,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix by source weights takes of every document."""
-    return mixing.mix_sources(_table(spark, data_dir, "documents")).drop("source")
+    return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
