@@ -22,13 +22,26 @@ def padded(offsets: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(offsets[-1]) + np.repeat(spaced[:-1] - offsets[:-1], np.diff(offsets)), spaced
 
 
+class Adam:
+    """Step directions of the Adam optimiser, by parameter."""
+
+    def __init__(self) -> None:
+        self._moments: dict = {}
+
+    def step(self, key: object, grad: np.ndarray) -> np.ndarray:
+        mean, square, n = self._moments.get(key, (0.0, 0.0, 0))
+        mean, square, n = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2, n + 1
+        self._moments[key] = mean, square, n
+        return (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
+
+
 @dataclass
 class ConvNet:
     filters: dict[int, np.ndarray]  # by width: (width, channels, count)
     bias: np.ndarray
     weights: np.ndarray
     base: float = 0.0
-    _moments: dict = field(default_factory=dict, repr=False)
+    _adam: Adam = field(default_factory=Adam, repr=False)
 
     @classmethod
     def create(cls, channels: int, widths: tuple[int, ...], count: int, rng: np.random.Generator) -> ConvNet:
@@ -80,19 +93,13 @@ class ConvNet:
             *((w, self.filters[w], g) for w, g in grads.items()),
             ("bias", self.bias, inner.sum(axis=0)), ("weights", self.weights, error @ active + 1e-4 * self.weights),
         ]:
-            param -= rate * self._adam(key, grad)
-        self.base -= rate * float(self._adam("base", error.sum(keepdims=True))[0])
+            param -= rate * self._adam.step(key, grad)
+        self.base -= rate * float(self._adam.step("base", error.sum(keepdims=True))[0])
         return grad_x
 
     def forget(self) -> None:
         """Drop what only training needs."""
-        self._moments.clear()
-
-    def _adam(self, key: object, grad: np.ndarray) -> np.ndarray:
-        mean, square, n = self._moments.get(key, (0.0, 0.0, 0))
-        mean, square, n = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2, n + 1
-        self._moments[key] = mean, square, n
-        return (mean / (1 - 0.9**n)) / (np.sqrt(square / (1 - 0.99**n)) + 1e-8)
+        self._adam = Adam()
 
 
 def best_cut(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:

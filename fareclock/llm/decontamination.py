@@ -24,6 +24,7 @@ from fareclock.llm.text import Bytes, Words, pieces, split_words, text_bytes, wi
 
 WINDOW_WORDS = 5
 LEAST_SHARE = 0.8
+LEAST_AGREEING = 0.5
 LEAST_LITERALS = 3
 
 # Units of measure, time and money that may follow a number.
@@ -34,6 +35,7 @@ h hr hour hours day days week weeks month months year years cent cents dollar do
 degree degrees kmh mph volt volts watt watts kw kwh joule joules newton newtons""".split()
 
 _ENDS_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_ENDS_PHRASE = np.isin(np.arange(256), list(b".:;!?\"()[]{}<>|\n"))
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _SLOT_CODES = np.array([0, 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x27BB2EE687B0B0FD], np.uint64)
 
@@ -72,12 +74,22 @@ def templates(texts: Bytes, words: Words) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.where(slot, _SLOT_CODES[kind[at]], values), np.where(slot, values | np.uint64(1), 0), np.searchsorted(at, words.offsets)
 
 
+def phrase_edges(texts: Bytes, words: Words) -> np.ndarray:
+    """Whether a phrase begins at each word; one more value at the end. Texts' ends and marks such as full stops part phrases."""
+    marks = np.concatenate([[0], np.cumsum(_ENDS_PHRASE[texts.data])])
+    edges = np.ones(len(words.starts) + 1, bool)
+    edges[1:-1] = marks[words.starts[1:]] > marks[words.starts[:-1]]
+    edges[words.offsets] = True
+    return edges
+
+
 def text_windows(docs: DataFrame, key: str, wanted: np.ndarray | None = None, window: int = WINDOW_WORDS,
                  lengths: Sequence[int] = ()) -> DataFrame:
     """(key, plain, place, hash, slots) of template windows with enough literal words, and of windows of plain words.
 
     Windows outside the set of hashes ``wanted`` are left out. ``slots`` holds the value in each of the window's words.
     Plain windows have the given ``lengths``; without ``wanted`` they have ``window`` words, or a shorter text's own number.
+    Those of fewer than ``window`` words count only as whole phrases.
     """
     load = share(docs.sparkSession, wanted)
     schema = pa.schema([("key", pa.int64()), ("plain", pa.bool_()), ("place", pa.int64()), ("hash", pa.int64()), ("slots", pa.list_(pa.int64()))])
@@ -87,7 +99,7 @@ def text_windows(docs: DataFrame, key: str, wanted: np.ndarray | None = None, wi
         for batch in (p for b in batches for p in pieces(b)):
             texts = text_bytes(batch.column("text"))
             words = split_words(texts.lower(), _ENDS_WORD)
-            none = np.zeros(len(words.hashes), np.uint64)
+            none, edges = np.zeros(len(words.hashes), np.uint64), phrase_edges(texts, words)
             for plain, length, (codes, values, offsets) in [(False, window, templates(texts, words)), *(
                     (True, n, (words.hashes, none, words.offsets)) for n in (range(1, window + 1) if wanted is None else lengths))]:
                 hashes = window_hashes(codes, length)
@@ -95,8 +107,9 @@ def text_windows(docs: DataFrame, key: str, wanted: np.ndarray | None = None, wi
                 if not plain:
                     literal = np.concatenate([[0], np.cumsum(values == 0)])
                     good &= literal[window:][:len(hashes)] - literal[:len(hashes)] >= LEAST_LITERALS
-                elif wanted is None and length < window:
-                    good &= np.repeat(np.diff(offsets), np.diff(offsets))[:len(hashes)] == length
+                elif length < window:
+                    good &= (np.repeat(np.diff(offsets), np.diff(offsets))[:len(hashes)] == length if wanted is None
+                             else edges[:len(hashes)] & edges[length:][:len(hashes)])
                 if wanted is not None:
                     good &= passes(bitmap, hashes)
                 at = np.flatnonzero(good)
@@ -117,10 +130,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     share is the part of the item's template windows that the document holds, or
     of its plain windows if that is more. Within an alignment each value of the
     item has a most frequent counterpart; windows with another one count neither
-    as held nor as missing. Pairs below ``least_share`` are left out. verbatim says that all slots also have
+    as held nor as missing, but half of all the item's windows must be held. Pairs
+    below ``least_share`` are left out. verbatim says that all slots also have
     the item's own values. Template windows with fewer than three literal words
-    are no evidence. An item of fewer than ``window`` words is found wherever
-    exactly these words stand; null or empty texts are never found. Repeated rows of a document
+    are no evidence. An item of fewer than ``window`` words is found where exactly
+    these words stand as a phrase, between full stops or similar marks or the
+    text's ends; null or empty texts are never found. Repeated rows of a document
     or an item count once; other columns are ignored. Documents are filtered by
     a bitmap of fixed size before the join, whatever the benchmark's size.
     """
@@ -147,7 +162,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     shares = by_shift.groupBy("doc_id", "item_id", "plain").agg(
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.flatten(F.collect_list("apart")).alias("apart"),
         F.bool_and("verbatim").alias("verbatim"),
-    ).withColumn("held", F.size("places")).withColumn("apart", F.size(F.array_except("apart", "places"))    ).join(sizes, ["item_id", "plain"]).withColumn("share", F.expr("try_divide(held, windows - apart)")).where(F.col("share") >= least_share)
+    ).withColumn("held", F.size("places")).withColumn("apart", F.size(F.array_except("apart", "places"))).join(sizes, ["item_id", "plain"]).withColumn(
+        "share", F.expr("try_divide(held, windows - apart)")).where((F.col("share") >= least_share) & (F.col("held") >= LEAST_AGREEING * F.col("windows")))
     # Templates know the slots, so they decide on verbatim where they found the item.
     return shares.groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.min_by(F.expr("verbatim AND (NOT plain OR held = windows)"), "plain").alias("verbatim"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,36 +22,40 @@ DISCOUNT = 0.75
 NO_LANGUAGE = "und"
 
 _PIECE_BYTES = 1 << 20
-_LETTERS_FROM, _OTHER_LETTERS = 3, 35
+_LETTERS_FROM, _OTHERS_FROM, _OTHER_LETTERS = 3, 29, 35
+
+
+# In UTF-8, a character's bytes read as digits of base 64 exceed its code point by this much, by number of bytes.
+_EXCESS = np.array([0, 0, 0xC0 * 64 + 0x80, (0xE0 * 64 + 0x80) * 64 + 0x80, ((0xF0 * 64 + 0x80) * 64 + 0x80) * 64 + 0x80], np.uint32)
+
+
+@cache
+def _classes() -> np.ndarray:
+    """Class of every code point."""
+    out = np.full(sys.maxunicode + 1, 2, np.uint8)
+    out[[*range(9, 14), 32]] = 1
+    for point in range(len(out)):
+        if chr(point).isalpha():
+            small = ord(chr(point).lower()[0])
+            out[point] = small - 97 + _LETTERS_FROM if 97 <= small <= 122 else _OTHERS_FROM + small % _OTHER_LETTERS
+    return out
 
 
 def characters(texts: Bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(classes, letters, offsets) of every row's characters.
 
     There are 64 classes: the end of the text, space, digits and other signs,
-    each of a-z, and 35 for all other letters, by the hash of their lower case.
+    each of a-z, and 35 for all other letters of any script, by their lower case.
     """
     data = texts.data
-    lead = (data & 0xC0) != 0x80
-    at = np.flatnonzero(lead)
+    at = np.flatnonzero((data & 0xC0) != 0x80)
     size = np.diff(at, append=len(data))
     code = data[at].astype(np.uint32)
     for j in range(1, 4):
-        more = size > j
+        more = np.flatnonzero(size > j)
         code[more] = code[more] * 64 + data[at[more] + j]
-    high = code >= 128
-    # Capitals of Latin-1, Greek and Cyrillic become small in the second byte.
-    latin = (code >= 0xC3 * 64 + 0x80) & (code <= 0xC3 * 64 + 0x9E)
-    code[latin] += 32
-    code[(code >= 65) & (code <= 90)] += 32
-    out = np.full(len(code), 2, np.int64)
-    small = (code >= 97) & (code <= 122)
-    out[small] = code[small] - 97 + _LETTERS_FROM
-    out[(code == 32) | ((code >= 9) & (code <= 13))] = 1
-    # Two-byte signs up to U+00BF and general punctuation are no letters.
-    letter = high & ~((code >= 0xC2 * 64 + 0x80) & (code <= 0xC2 * 64 + 0xBF)) & ~((data[at] == 0xE2) & (size == 3)) & (size < 4)
-    out[letter] = 29 + code[letter] % _OTHER_LETTERS
-    return out, small | letter, np.searchsorted(at, texts.offsets)
+    out = _classes()[code - _EXCESS[size]].astype(np.int64)
+    return out, out >= _LETTERS_FROM, np.searchsorted(at, texts.offsets)
 
 
 def grams(texts: Bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,6 +104,7 @@ class LanguageModels:
     ``codes[k]`` holds the grams of k + 1 characters that some language has,
     ``logs[k]`` their log probabilities by language. ``contexts[k]`` and
     ``backoffs[k]`` say what a language keeps for grams that it has not seen.
+    Texts above a language's cross-entropy in ``limits`` are none of its own.
     """
 
     names: list[str]
@@ -105,6 +112,7 @@ class LanguageModels:
     logs: list[np.ndarray]
     contexts: list[np.ndarray]
     backoffs: list[np.ndarray]
+    limits: dict[str, float] = field(default_factory=dict)
 
     def gram_logs(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Log probability by language of each gram's last character after the others."""
@@ -135,8 +143,24 @@ class LanguageModels:
         return -sums / np.maximum(np.diff(offsets), 1)[:, None], letters
 
 
-def fit_languages(docs: DataFrame) -> LanguageModels:
-    """Models of every language in ``lang``, from the whole texts of all rows.
+def fit_languages(docs: DataFrame, kept_out: int = 20, accepted: float = 0.99) -> LanguageModels:
+    """Models of every language in ``lang``, from the whole texts of all rows, with limits for rejection.
+
+    One text in ``kept_out``, by its hash, stays out of the counts. These texts
+    set the limits instead: of those that a language's model explains best, the
+    share ``accepted`` lies below its limit. A language that explains none of
+    them takes the limit over all.
+    """
+    rows = docs.where("text IS NOT NULL AND lang IS NOT NULL").withColumn("_part", F.expr(f"pmod(xxhash64(text), {int(kept_out)})"))
+    models = _fit(rows.where("_part > 0"))
+    judged = identify_languages(rows.where("_part = 0"), models).where(F.col("lang_pred") != NO_LANGUAGE)
+    limits = {r["lang_pred"]: r["most"] for r in judged.rollup("lang_pred").agg(F.percentile_approx("entropy", accepted, 1000).alias("most")).collect()}
+    models.limits = {name: limits.get(name, limits.get(None)) for name in models.names if limits.get(None) is not None}
+    return models
+
+
+def _fit(docs: DataFrame) -> LanguageModels:
+    """Models from the whole texts of all rows.
 
     There are at most 2^24 grams of four character classes, so the tables that
     come to the driver are bounded for each language; texts have a small part
@@ -188,15 +212,14 @@ def fit_languages(docs: DataFrame) -> LanguageModels:
     return models
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, most_entropy: float = 4.0) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """(doc_id, lang_pred, score, entropy, rejected) of every row, from its whole text alone.
 
     The language with the lowest cross-entropy per character wins, ties going
     to the first name. score is its probability against the others, judged on
     up to 100 characters' worth of evidence. rejected marks texts that no model
-    explains: those with more than ``most_entropy`` nats per character (64
-    equally likely characters have 4.16). Texts that are null or have no letter
-    get ``und`` and score 0. Repeated rows are judged each; other columns are
+    explains: those above the limit of the winning language. Texts that are null
+    or have no letter get ``und`` and score 0, and are rejected. Repeated rows are judged each; other columns are
     ignored.
     """
     load = share(docs.sparkSession, models)
@@ -204,6 +227,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, most_entropy: fl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = load()
         names = np.array([*shared.names, NO_LANGUAGE], object)
+        limits = np.array([shared.limits.get(name, np.inf) for name in names])
         for batch in (p for b in batches for p in pieces(b, most_bytes=_PIECE_BYTES)):
             texts = text_bytes(batch.column("text"))
             entropy, letters = shared.entropies(texts)
@@ -216,7 +240,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, most_entropy: fl
                 best, least, score = np.zeros(len(letters), int), np.zeros(len(letters)), np.zeros(len(letters))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(names[np.where(some, best, -1)], pa.string()), pa.array(np.where(some, score, 0.0)),
-                pa.array(np.where(some, least, 0.0)), pa.array(~some | (least > most_entropy))],
+                pa.array(np.where(some, least, 0.0)), pa.array(~some | (least > limits[best]))],
                 ["doc_id", "lang_pred", "score", "entropy", "rejected"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

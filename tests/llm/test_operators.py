@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from fareclock.llm import decontamination, extraction, labelled, language, mixing, quality, search, simhash, substrings, suffixes, toxicity
+from fareclock.llm.text import text_bytes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -156,6 +158,16 @@ def test_leaks_with_slots_that_partly_disagree_are_found(spark):
     assert got == {(1, 7): False, (2, 8): False}
 
 
+def test_texts_with_other_slots_or_common_words_are_no_leaks(spark):
+    tom = " ".join(f"Tom {x}." for x in ("plays with a ball", "runs to the shop", "sits on a chair", "goes for a walk", "comes back by train", "stands near the door", "looks at the clock"))
+    names = iter(["Ann", "Bob", "Cid", "Dot", "Eve", "Fay", "Gus"])
+    other = " ".join(next(names) if word == "Tom" else word for word in tom.split())
+    docs = spark.createDataFrame([(1, other), (2, "He thought that yes would do."), (3, tom.replace("Tom", "Ann")), (4, "Is it so? Yes. It is.")],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(7, tom), (8, "Yes")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()} == {(3, 7), (4, 8)}
+
+
 def test_best_products_are_exact(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.integers(-20, 20, (120, 8)), np.ones((30, 8), int)])
@@ -226,6 +238,37 @@ def test_classifiers_on_held_out_labels(spark, sf001):
     assert (found.lang == found.lang_pred).mean() > 0.97
 
 
+def test_quality_depends_on_letters_not_only_on_their_kinds():
+    """Made-up texts: bad ones have other vowels for vowels and other consonants for consonants."""
+    rng = random.Random(6)
+    words = "the old bridge was closed on monday and nobody in town knows when it will open again for carts or people".split()
+    swapped = str.maketrans("aeioubcdfghjklmnpqrstvwxyz", "uoaiezxwvtsrqpnmlkjhgfdcby")
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(400)]
+    labels = [i % 2 for i in range(400)]
+    texts = [t if good else t.translate(swapped) for t, good in zip(texts, labels, strict=True)]
+    model = quality.fit_quality(pd.DataFrame({"text": texts[:300], "label": labels[:300], "weight": 1.0}))
+    scores = model.scores(text_bytes(pa.array(texts[300:])))
+    assert (scores[1::2][:, None] > scores[::2]).mean() > 0.95
+
+
+def test_texts_of_unlearned_languages_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL AND length(text) > 200")
+    for left_out in [r.lang for r in docs.select("lang").distinct().orderBy("lang").limit(2).collect()]:
+        known = docs.where(docs.lang != left_out)
+        models = language.fit_languages(known.where("doc_id % 4 > 0"), kept_out=5)
+        unseen = docs.where((docs.lang == left_out) | (docs.doc_id % 4 == 0))
+        found = language.identify_languages(unseen, models).join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+        assert found[found.lang == left_out].rejected.mean() > 0.7
+        assert found[found.lang != left_out].rejected.mean() < 0.2
+
+
+def test_letters_of_any_script(spark):
+    docs = spark.createDataFrame([(0, "aé", "xx"), (1, "。。。", None), (2, "×", None), (3, "٣٤٥", None), (4, "ⴰⵣⵓⵍ", None), (5, "𞤀𞤣", None)],
+                                 "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, language.fit_languages(docs, kept_out=1 << 40)).collect()}
+    assert found == {0: "xx", 1: "und", 2: "und", 3: "und", 4: "xx", 5: "xx"}
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(9)
     plain = [f"word{i}" for i in range(300)]
