@@ -29,19 +29,21 @@ HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 CLOSED_BY_BLOCK = frozenset(["p", *HEADINGS])
 
 # Words in class, id and role that mark what surrounds an article, and the article itself.
-AROUND = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
+AROUND = frozenset("""ad ads alert advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
 disclaimer disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices outbrain
 pager pagination popup promo promoted recommended related replies reply search share sharing sidebar signup social sponsor
 sponsored subscribe subscription taboola toolbar widget complementary contentinfo""".split())
 # Words that make compounds with those, as in "site-footer" or "share-buttons". Names with any other word, such as
 # "has-sidebar" or "category-social", say something about an article that they may well contain.
-BESIDE = frozenset("""area articles bar block body bottom box button buttons container fixed global group holder icon icons inner
-item items left link links list main media page panel post posts primary right secondary section site slot sticky stories
-thread top unit wrap wrapper""".split())
+BESIDE = frozenset("""area article articles bar block body bottom box button buttons container content fixed global google group holder icon icons inner
+item items left link links list main media message messages page panel post posts primary reader readers right secondary section site slot sticky stories
+text thread top unit user users wrap wrapper""".split())
 WITHIN = frozenset("article body content entry main post story text".split())
+# Names of the element that holds an article.
+HOLDS = frozenset("article content entry main post story".split())
 
 # Costs in favour of the main text (positive) or against it.
-COSTS = {"base": -0.5, "article": 4.0, "within": 2.0, "around": -8.0, "heading": 0.5, "long": 1.5, "sentence": 0.5, "links": -3.0}
+COSTS = {"base": -0.5, "article": 4.0, "within": 2.0, "around": -12.0, "heading": 0.5, "long": 1.5, "sentence": 0.5, "links": -3.0}
 NEXT, SIBLING = 0.5, 1.0
 _TOKEN = re.compile(r"[a-z]+")
 
@@ -60,6 +62,7 @@ class _Element:
     article: bool = False
     within: bool = False
     around: bool = False
+    form: bool = False
     unread: bool = False
     link: bool = False
 
@@ -85,16 +88,21 @@ class _Blocks(HTMLParser):
             return
         up = self.open[-1]
         self.count += 1
-        own = _Element(tag, self.count, up.article, up.within, up.around, up.unread or tag in UNREAD, up.link or tag == "a")
+        own = _Element(tag, self.count, up.article, up.within, up.around, up.form, up.unread or tag in UNREAD, up.link or tag == "a")
         own.article = up.article or tag in ("article", "main")
-        own.around |= tag in ("nav", "footer", "aside", "form", "dialog") or tag == "header" and not up.article
+        own.around |= tag in ("nav", "footer", "aside", "dialog") or tag == "header" and not up.article
+        # Some sites wrap a form around the whole page; an article inside isn't part of it.
+        own.around |= tag == "form" and (up.article or up.within)
+        own.form = (up.form or tag == "form") and tag not in ("article", "main")
         if attrs and tag not in ("body", "html"):
             names = [{w for w in _TOKEN.findall(name) if len(w) > 1}
                      for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()]
             if names:
-                own.within |= any(not WITHIN.isdisjoint(name) for name in names)
+                own.within |= any(not WITHIN.isdisjoint(name) and AROUND.isdisjoint(name) for name in names)
                 # The header of an article is part of it.
                 around = AROUND - {"header"} if own.article or own.within else AROUND
+                around -= {tag} & {"form"}
+                own.form &= not any(name and name <= HOLDS for name in names)
                 own.around |= any(name & around and name <= AROUND | BESIDE for name in names)
             own.unread |= any(k == "hidden" for k, _ in attrs)
         self.open.append(own)
@@ -125,7 +133,7 @@ class _Blocks(HTMLParser):
 
     def cost(self, own: _Element, text: str) -> float:
         cost = COSTS["base"]
-        cost += COSTS["article"] * own.article + COSTS["within"] * own.within + COSTS["around"] * own.around
+        cost += COSTS["article"] * own.article + COSTS["within"] * own.within + COSTS["around"] * (own.around or own.form)
         cost += COSTS["heading"] * (own.tag in HEADINGS) + COSTS["long"] * (text.count(" ") >= 12)
         cost += COSTS["sentence"] * (text[-1] in ".!?\"”»")
         return cost + COSTS["links"] * (self.linked > len(text) / 2)

@@ -212,6 +212,23 @@ def test_article_in_elements_named_after_their_surroundings(around):
     assert [c > 0 for c in costs] == [True, True, False, False]
 
 
+@pytest.mark.parametrize("name", ["sponsored-content", "google-ad", "reader-comments", "user-comments", "comment-content", "alert-notice", "cookie-message"])
+def test_surroundings_inside_an_article(name):
+    # A made-up page.
+    text = "The old bridge was closed on Monday, and nobody in the town knows when it will open again."
+    page = f"<div class='entry-content'><article><p>{text}</p><div class='{name}'><p>All of this is something else, and no part of what the page is about at all.</p></div><p>{text}</p></article></div>"
+    assert extraction.main_text(page) == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div class='content'"])
+def test_forms_around_and_inside_an_article(holder):
+    # A made-up page.
+    text = "The old bridge was closed on Monday, and nobody in the town knows when it will open again."
+    page = (f"<form id='form1'><div>Search this site</div><{holder}><p>{text}</p><p>{text}</p><form class='signup'><div class='text'>Your name and your address, "
+            f"so that we can send you all our news every day.</div></form></{holder.split()[0]}></form>")
+    assert extraction.main_text(page) == f"{text}\n{text}"
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(2)
     for _ in range(300):
