@@ -739,6 +739,18 @@ flights AS (
 SELECT m AS query_month, best_day, count(*) AS n_flights, avg(paid / usual) AS cost_ratio
 FROM flights WHERE paid IS NOT NULL AND usual > 0 GROUP BY ALL"""
 
+BOOKING_PLAN_SQL = _DATED_ROWS + """,
+past AS (SELECT *, q + CAST(d AS INTEGER) AS departs FROM dated WHERE q <= DATE '2025-05-15' AND price > 0 AND isfinite(price)),
+costs AS (SELECT route_rank, d, avg(price) AS p FROM past GROUP BY ALL),
+flights AS (SELECT route_rank, departs, arg_max(price, q) AS price, arg_max(d, q) AS d FROM past WHERE departs > DATE '2025-05-15' GROUP BY ALL),
+buys AS (
+  SELECT f.route_rank, departs, arg_min(c.d, (c.p, c.d)) AS buy_lead, min(c.p) AS p
+  FROM flights f JOIN costs c ON c.route_rank = f.route_rank AND c.d <= departs - DATE '2025-05-15' GROUP BY ALL
+)
+SELECT route_rank, departs AS departure_date, CAST(f.price AS FLOAT) AS current_price, buy_lead,
+  departs - CAST(buy_lead AS INTEGER) AS buy_on, f.price * b.p / c.p AS expected_price
+FROM flights f LEFT JOIN buys b USING (route_rank, departs) JOIN costs c USING (route_rank, d)"""
+
 ROUTE_LEAD_DAY_TREND_SQL = _DATED_ROWS + """,
 weekly AS (SELECT route_rank, CAST(date_trunc('week', q) AS DATE) AS w, d, avg(price) AS p FROM dated GROUP BY ALL),
 best AS (SELECT route_rank, w, arg_min(d, (p, d)) AS b FROM weekly GROUP BY ALL)
@@ -824,5 +836,6 @@ REFERENCE_SQL = {
     "quote_history": QUOTE_HISTORY_SQL,
     "quote_backfill": QUOTE_BACKFILL_SQL,
     "advice_backtest": ADVICE_BACKTEST_SQL,
+    "booking_plan": BOOKING_PLAN_SQL,
     "route_lead_day_trend": ROUTE_LEAD_DAY_TREND_SQL,
 }

@@ -2,6 +2,7 @@
 
 import glob
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -69,3 +70,27 @@ def test_sampled_curve_uses_about_a_tenth_of_the_rows(spark, sf001):
     sampled = insights.sampled_price_curve(spark, sf001).agg(F.sum("n_rows")).first()[0]
     full = report.price_curve(spark, sf001).agg(F.sum("n_rows")).first()[0]
     assert 0.07 * full <= sampled <= 0.13 * full
+
+
+def test_confidence_equals_elections_over_drawn_dates(spark, odd):
+    rows = report.watched(spark, odd, (1, 30)).selectExpr("route_rank", "days_to_departure AS day", "query_date", "double(min_price) AS price").toPandas()
+    dates, rng, wins = np.unique(rows["query_date"]), np.random.default_rng(1), np.zeros(31)
+    for _ in range(400):
+        drawn = pd.DataFrame({"query_date": rng.choice(dates, len(dates))})
+        means = rows.merge(drawn, on="query_date").groupby(["route_rank", "day"])["price"].mean().reset_index()
+        best = means.sort_values(["route_rank", "price", "day"]).drop_duplicates("route_rank")
+        votes = best.groupby("day")["route_rank"].agg(["size", "min"]).reset_index().sort_values(["size", "min"], ascending=[False, True])
+        wins[votes["day"].iloc[0]] += 1 / 400
+    got = {r.days_to_departure: r.win_share for r in report.best_day_confidence(spark, odd).collect()}
+    assert sorted(got) == list(range(1, 31)) and abs(sum(got.values()) - 1) < 1e-9
+    assert all(abs(got[day] - wins[day]) < 0.1 for day in got)
+
+
+def test_one_query_date_leaves_no_doubt(spark, odd, monkeypatch):
+    rows = report.watched(spark, odd, (1, 30))
+    only = rows.where(rows.query_date == rows.groupBy("query_date").count().orderBy("count", ascending=False).first().query_date).checkpoint()
+    monkeypatch.setattr(report, "watched", lambda *_: only)
+    sure = [r.days_to_departure for r in report.best_day_confidence(spark, odd).collect() if r.win_share == 1]
+    assert sure == [report.best_day(spark, odd).first().best_day]
+    monkeypatch.setattr(report, "watched", lambda *_: only.limit(0))
+    assert report.best_day_confidence(spark, odd).count() == 0

@@ -46,6 +46,7 @@ QUERIES = {
     "message_stream": streaming.message_stream,
     "message_lineage": monitoring.message_lineage,
     "quote_history": ingest.quote_history, "quote_backfill": maintenance.quote_backfill,
+    "booking_plan": report.booking_plan,
     "advice_backtest": report.advice_backtest, "route_lead_day_trend": report.route_lead_day_trend,
 }
 
