@@ -47,6 +47,15 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hashes_of(UNITS)
 
 
+def small_letters(texts: Bytes) -> Bytes:
+    """The texts with A-Z and the capitals of Latin-1 in lower case."""
+    out = texts.lower()
+    after = np.flatnonzero(texts.data[:-1] == 0xC3) + 1
+    after = after[(texts.data[after] <= 0x9E) & (texts.data[after] != 0x97)]
+    out.data[after] += 0x20
+    return out
+
+
 def templates(texts: Bytes, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(codes, slot values, offsets) of every row's template; ``words`` are those of the texts in lower case.
 
@@ -98,7 +107,7 @@ def text_windows(docs: DataFrame, key: str, wanted: np.ndarray | None = None, wi
         bitmap = load()
         for batch in (p for b in batches for p in pieces(b)):
             texts = text_bytes(batch.column("text"))
-            words = split_words(texts.lower(), _ENDS_WORD)
+            words = split_words(small_letters(texts), _ENDS_WORD)
             none, edges = np.zeros(len(words.hashes), np.uint64), phrase_edges(texts, words)
             for plain, length, (codes, values, offsets) in [(False, window, templates(texts, words)), *(
                     (True, n, (words.hashes, none, words.offsets)) for n in (range(1, window + 1) if wanted is None else lengths))]:

@@ -147,6 +147,13 @@ def test_leaks_without_usable_templates_are_found(spark):
     assert got == {(1, 7): (1, True), (2, 8): (1, True), (4, 9): (1, True)}
 
 
+def test_leaks_in_accented_capitals_are_found(spark):
+    item = "Où était né le café très aimé après la guerre à Orléans ?"
+    docs = spark.createDataFrame([(1, "LU : " + item.upper()), (2, "3 × 4 ÷ 2")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.share) for r in decontamination.contaminated(docs, bench).collect()] == [(1, 1)]
+
+
 def test_leaks_with_slots_that_partly_disagree_are_found(spark):
     long = ("The farmer sold 14 crates of pears at the market and kept the rest for winter. The buyer who came last "
             "paid with old coins that nobody in the village had seen for many years.")
