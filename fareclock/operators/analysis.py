@@ -17,6 +17,8 @@ from fareclock.operators.sizing import bounded_broadcast
 
 DEFAULT_TIMEFRAME = 30
 ROUTE = ["route_rank", "origin", "destination"]
+FARE_SUMS = ("origin string, destination string, days_to_departure int, total double, n_prices bigint, n_rows bigint, "
+             "day_part string")
 
 
 def watch_list(routes: DataFrame) -> DataFrame:
@@ -44,6 +46,19 @@ def price_curve(scanned: DataFrame, timeframe: int = DEFAULT_TIMEFRAME, by: list
     )
 
 
+def fare_sums(table: DataFrame, by: list) -> DataFrame:
+    """What a price curve needs of each part ``by`` of the table: sums and counts per place pair and lead day."""
+    price = F.col("min_price").cast("double")
+    return table.groupBy("origin", "destination", "days_to_departure", *by).agg(
+        F.sum(price).alias("total"), F.count(price).alias("n_prices"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def curve_of_sums(sums: DataFrame, routes: DataFrame, timeframe: int = DEFAULT_TIMEFRAME) -> DataFrame:
+    """The price curve of a table from the ``fare_sums`` of its parts."""
+    return scan_routes(sums, routes).where(F.col("days_to_departure").between(1, timeframe)).groupBy(*ROUTE, "days_to_departure").agg(
+        F.try_divide(F.sum("total"), F.sum("n_prices")).alias("avg_price"), F.sum("n_rows").alias("n_rows"))
+
+
 def route_best_day(curve: DataFrame, by: list | None = None) -> DataFrame:
     """Per route: the lowest-mean day (ties to the smaller day), its mean, and
     the rows behind all the route's days."""
