@@ -223,6 +223,8 @@ def classify_outcomes(table: DataFrame, messages: DataFrame, bucket_width: int =
     elements = stored_elements(table).unionByName(message_elements(fresh)).withColumn(
         "_ord", F.coalesce(F.col("seq"), F.lit(_FIRST))
     )
+    # Rows and bucket summaries both come from one copy, so messages are decoded once.
+    elements = elements.select(*KEY, "_ord", "seq", "ct").checkpoint()
     marked = with_previous(elements, KEY, "_ord", ["ct"], bucket_width).where(F.col("seq").isNotNull())
     outcome = (
         F.when(F.col("is_first"), F.lit("insert"))

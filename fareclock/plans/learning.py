@@ -148,7 +148,8 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     factor shared by all routes (the mean of fare / route mean at that lead
     day). Pooling the curve shape over routes keeps it steady where one route
     has few quotes per lead day. Fitting is two small grouped aggregates."""
-    train, test, _, _ = _test_split(_listed_messages(spark, data_dir, 60))
+    msgs = _listed_messages(spark, data_dir, 60).select("seq", "query_date", "route_rank", "days_to_departure", "min_price")
+    train, test, _, _ = _test_split(msgs.checkpoint())
     levels = train.groupBy("route_rank").agg(F.avg("min_price").alias("_level"))
     overall = train.agg(F.avg("min_price")).first()[0]
     shape = (
@@ -233,7 +234,8 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17, rounds: int
 def fare_anomalies(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """Messages whose fare is more than 5 median absolute deviations from the
     median of its route and lead day. Medians are exact, from value counts."""
-    msgs = _listed_messages(spark, data_dir, 30)
+    # Read for the medians and again for the scores: decoded once.
+    msgs = _listed_messages(spark, data_dir, 30).select("seq", "route_rank", "days_to_departure", "min_price").checkpoint()
     group = ["route_rank", "days_to_departure"]
     # One row per (route, lead day): cached, counted and then broadcast.
     stats = materialized_broadcast(median_and_mad(msgs, group, "min_price"))
