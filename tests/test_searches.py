@@ -39,3 +39,26 @@ def test_searches_without_an_answer_are_reported_once(spark, scratch):
     # What lands again after the report doesn't bring a second one.
     assert watch([(2, START), (8, START)], [(3, at("01:00"), None)]) == expected
     assert watch([(None, START + dt.timedelta(days=9))], []) == expected
+
+
+def test_searches_of_a_cycle_share_one_entry(spark, scratch):
+    """A cycle made up for the test, with 300 searches; every third one is answered, in two batches."""
+    searches = [(1, "KRN-ap", f"D{i}", i % 2, START) for i in range(300)]
+    spark.createDataFrame(searches, SEARCH_LOG).write.parquet(f"{scratch}/searches/1")
+
+    def watch(answered):
+        rows = [(i, 1, i % 2, "KRN-ap", f"D{i}", "2025-03-03T10:01:00", "{}") for i in answered]
+        spark.createDataFrame(rows, schemas.FARE_RESPONSES).write.parquet(f"{scratch}/responses/{len(rows)}")
+        query = start_search_watch(
+            spark.readStream.schema(SEARCH_LOG).parquet(f"{scratch}/searches/*"),
+            spark.readStream.schema(schemas.FARE_RESPONSES).parquet(f"{scratch}/responses/*"),
+            f"{scratch}/out", f"{scratch}/checkpoint", bounded=True)
+        query.awaitTermination()
+        return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+
+    assert watch(range(0, 150, 3)) == 1
+    assert watch(range(150, 303, 3)) == 1
+    spark.createDataFrame([(None, None, None, None, START + dt.timedelta(days=1))], SEARCH_LOG).write.parquet(f"{scratch}/searches/2")
+    watch([])
+    found = sorted(int(r.destination[1:]) for r in spark.read.schema(UNANSWERED).parquet(f"{scratch}/out").collect())
+    assert found == [i for i in range(300) if i % 3]
