@@ -20,7 +20,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the toxicity classifier rejects."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = labelled.fit_in_task(toxicity.fit_toxicity, docs, labels, "toxic", labelled.fold(F.col("doc_id"), 4) != 2)
+    model = toxicity.learn_toxicity(labelled.training_rows(docs, labels, "toxic", labelled.fold(F.col("doc_id"), 4) != 2))
     toxic = toxicity.score_toxicity(docs, model).where("score >= 0.3").select("doc_id")
     return docs.select(COLUMNS).join(toxic, "doc_id", "left_anti")
 

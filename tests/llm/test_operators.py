@@ -322,3 +322,16 @@ def test_fitting_in_a_task_gives_the_same_model(spark):
     scores = [{r.doc_id: r.score for r in toxicity.score_toxicity(docs, m).collect()} for m in (here, there)]
     assert scores[0] == scores[1] and scores[0][1] > scores[0][0]
     assert labelled.fit_in_task(len, docs.limit(0), labels, "toxic", labels.doc_id >= 0) == 0
+
+
+def test_toxicity_is_learned_from_every_document(spark):
+    """Made-up texts: a rare word of label 1 stands only at the ends of long documents, beyond 6,000 others."""
+    rows = [(i, f"filler text {i % 97}", "xx") for i in range(7000)]
+    rows += [(i, "filler text " * 1000 + ("nasty" if i % 2 else "nice"), "xx") for i in range(7000, 7200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4, "doc_id")
+    labels = docs.selectExpr("doc_id", "int(text LIKE '%nasty') AS toxic")
+    model = toxicity.learn_toxicity(labelled.training_rows(docs, labels, "toxic", labels.doc_id >= 0))
+    new = spark.createDataFrame([(1, "filler text nasty"), (2, "filler text nice"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.score >= 0.3 for r in toxicity.score_toxicity(new, model).collect()} == {1: True, 2: False, 3: False}
+    only = toxicity.learn_toxicity(labelled.training_rows(docs, labels, "toxic", labels.toxic == 0))
+    assert all(r.score < 0.3 for r in toxicity.score_toxicity(new, only).collect())
