@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareclock.functions.timeparse import is_real_date, real_date
 from fareclock.operators import analysis
-from fareclock.operators.ordered import median_and_mad, with_count_after, with_min_after
+from fareclock.operators.ordered import median_and_mad, with_min_after
 from fareclock.operators.sizing import bounded_broadcast, materialized_broadcast
 from fareclock.plans.common import decoded, watched
 from fareclock.sources import tables
@@ -177,21 +177,24 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17, rounds: int
 
     msgs = _listed_messages(spark, data_dir, 60).where(is_real_date(F.col("query_date")))
     msgs = msgs.withColumn("departure_date", F.date_add(real_date(F.col("query_date")), F.col("days_to_departure")))
-    # The lowest fare so far: the least "after" each message in reversed log order.
     keys = ["origin", "destination", "departure_date"]
+    # Rows and bucket summaries both come from one copy, so messages are decoded once.
+    msgs = msgs.select("seq", "query_date", *keys, "route_rank", "days_to_departure", "min_price").checkpoint()
+    # The lowest fare so far: the least "after" each message in reversed log order.
     msgs = with_min_after(msgs.withColumn("_back", -F.col("seq")), keys, "_back", "min_price", "_low").drop("_back")
-    # Five branches read these rows: decode them once into the checkpoint folder.
-    msgs = msgs.checkpoint(eager=True)
+    # The split, the training rows and the rows to score are read from here.
+    msgs = msgs.checkpoint()
     train, test, last, _ = _test_split(msgs)
     # Training runs over past periods as long as the one to be scored, so that
     # the day within the period says how much time is left for a lower fare.
     ago = F.datediff(F.lit(last), F.col("_qd"))
     train = train.withColumn("_period", F.floor(ago / 14)).withColumn("f_day", (13 - ago % 14).cast("double"))
     test = test.withColumn("f_day", (-ago - 1).cast("double"))
-    train = with_count_after(train, [*keys, "_period"], "seq", "_later")
-    labelled = with_min_after(train, [*keys, "_period"], "seq", "min_price", "_later_min").withColumn(
+    train = with_min_after(train, [*keys, "_period"], "seq", "min_price", "_later_min", count="_later").withColumn(
         "label", F.coalesce((F.col("_later_min") < F.col("min_price")).cast("double"), F.lit(0.0))
     )
+    # Both sets of means and the features come from one copy.
+    train = train.select("seq", "query_date", "route_rank", "days_to_departure", "min_price", "_low", "f_day", "_later", "label").checkpoint()
     # One row per route and lead day: the training curve and what lies ahead of it.
     curve = train.groupBy("route_rank", "days_to_departure").agg(
         F.avg("min_price").alias("_norm"), F.count(F.lit(1)).alias("_n"), F.avg("_later").alias("_later_n")
@@ -199,11 +202,11 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17, rounds: int
     ahead = Window.partitionBy("route_rank").orderBy("days_to_departure").rowsBetween(Window.unboundedPreceding, -1)
     curve = curve.withColumn("_ahead_min", F.min("_norm").over(ahead)).withColumn(
         "_ahead_n", F.sum("_n").over(ahead)
-    )
+    ).checkpoint()
     route = train.groupBy("route_rank").agg(
         F.avg("min_price").alias("_rnorm"),
         (F.count(F.lit(1)) / F.countDistinct("query_date")).alias("_per_day"),
-    )
+    ).checkpoint()
 
     def features(df: DataFrame) -> DataFrame:
         df = df.join(curve, ["route_rank", "days_to_departure"], "left").join(route, "route_rank", "left")
@@ -224,7 +227,7 @@ def buy_or_wait(spark: SparkSession, data_dir: str, seed: int = 17, rounds: int
         outputCol="features", handleInvalid="keep",
     )
     # Boosting passes over its input many times: build the features once.
-    training = assembler.transform(features(labelled)).persist()
+    training = assembler.transform(features(train)).select("features", "label").persist()
     model = GBTClassifier(maxIter=rounds, maxDepth=2, seed=seed).fit(training)
     training.unpersist()
     scored = model.transform(assembler.transform(features(test)))
