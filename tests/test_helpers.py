@@ -47,3 +47,14 @@ def test_versions_count_only_committed_writes(spark, scratch):
     assert folders.complete_versions(spark, root) == [0, 1]
     assert folders.latest_version(spark, root, below=1) == 0
     assert folders.read_version(spark, root, 1, schema="id long").agg(F.count("*")).first()[0] == 5
+
+
+def test_spread_range_deals_rows_of_one_split(spark):
+    from pyspark.sql import functions as F
+
+    from fareclock.operators.sizing import spread_range
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 4000 * cores, 1, cores).where("id < 1000")
+    assert rows.select(F.spark_partition_id()).distinct().count() == 1
+    assert spread_range(rows).select(F.spark_partition_id()).distinct().count() == cores
