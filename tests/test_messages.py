@@ -52,3 +52,9 @@ def test_publish_round_trip(spark):
 def test_replays_counted(spark):
     got = {r.seq: r.copies for r in messages.replayed_positions(frame(spark)).collect()}
     assert got == {1: 2}
+
+
+def test_only_rejected_records_keep_their_text(spark):
+    rows = messages.distinct_classified(frame(spark), ["record_value"]).collect()
+    text = {s: v for s, v, why in RECORDS if why}
+    assert {r.seq: r.record_value for r in rows} == {s: text.get(s) for s, _, _ in RECORDS}
