@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small made-up tables."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from fareclock.llm import decontamination, extraction, labelled, language, mixing, quality, search, simhash, substrings, suffixes, toxicity
-from fareclock.llm.text import text_bytes
+from fareclock.llm.text import pieces, split_words, text_bytes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -335,3 +336,15 @@ def test_toxicity_is_learned_from_every_document(spark):
     assert {r.doc_id: r.score >= 0.3 for r in toxicity.score_toxicity(new, model).collect()} == {1: True, 2: False, 3: False}
     only = toxicity.learn_toxicity(labelled.training_rows(docs, labels, "toxic", labels.toxic == 0))
     assert all(r.score < 0.3 for r in toxicity.score_toxicity(new, only).collect())
+
+
+def test_splitting_words_takes_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array(["some words of a text " * 100] * 4000)], ["text"])
+    tracemalloc.start()
+    try:
+        words = sum(len(split_words(text_bytes(piece.column("text"))).hashes) for piece in pieces(batch))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 2_000_000
+    assert peak < 30 << 20
