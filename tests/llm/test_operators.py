@@ -338,6 +338,25 @@ def test_toxicity_is_learned_from_every_document(spark):
     assert all(r.score < 0.3 for r in toxicity.score_toxicity(new, only).collect())
 
 
+def test_labels_reach_texts_without_a_shuffle_of_texts(spark):
+    docs = spark.range(0, 400_000, 1, 4).selectExpr("nullif(id, 7) AS doc_id", "concat('text ', id) AS text", "'en' AS lang")
+    labels = spark.range(0, 600_000, 20).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        few = labelled.training_rows(docs.where("doc_id < 100"), labels.where("doc_id < 200"), "toxic", labels.doc_id != 40)
+        assert "Exchange" not in few._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted((r.doc_id, r.text, r.lang, r.label) for r in few.collect()) == [
+        (i, f"text {i}", "en", int(i % 3 == 0)) for i in (0, 20, 60, 80)]
+    # With this many rows some bits stand for several documents; other documents have two labels, or the same one twice.
+    labels = labels.union(labels.where("doc_id % 1000 = 0").selectExpr("doc_id", "1 - toxic")).union(labels.where("doc_id % 700 = 0"))
+    got = labelled.training_rows(docs, labels, "toxic", labels.doc_id >= 0)
+    want = docs.join(labels.withColumnRenamed("toxic", "label"), "doc_id").select("doc_id", "text", "lang", "label")
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_splitting_words_takes_little_memory():
     batch = pa.RecordBatch.from_arrays([pa.array(["some words of a text " * 100] * 4000)], ["text"])
     tracemalloc.start()
