@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from fareclock.llm import decontamination, extraction, labelled, language, mixing, quality, search, simhash, substrings, suffixes, toxicity
+from fareclock.llm.sharing import share
 from fareclock.llm.text import pieces, split_words, text_bytes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
@@ -367,3 +368,13 @@ def test_splitting_words_takes_little_memory():
         tracemalloc.stop()
     assert words == 2_000_000
     assert peak < 30 << 20
+
+
+def test_tasks_hold_a_shared_array_once(spark):
+    load = share(spark, np.arange(1000))
+
+    def held_once(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([load() is load() and int(load().sum()) == 499500])], ["once"])
+
+    assert all(r.once for r in spark.range(1).mapInArrow(held_once, "once boolean").collect())
