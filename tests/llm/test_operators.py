@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from fareclock.llm import decontamination, extraction, labelled, language, mixing, quality, search, simhash, substrings, suffixes, toxicity
+from fareclock.llm.filters import hash_filter, passes
 from fareclock.llm.sharing import share
 from fareclock.llm.text import pieces, split_words, text_bytes
 
@@ -378,3 +379,24 @@ def test_tasks_hold_a_shared_array_once(spark):
             yield pa.RecordBatch.from_arrays([pa.array([load() is load() and int(load().sum()) == 499500])], ["once"])
 
     assert all(r.once for r in spark.range(1).mapInArrow(held_once, "once boolean").collect())
+
+
+def test_small_sets_have_small_bitmaps(spark):
+    ids = spark.range(200_000).selectExpr("id", "xxhash64(id) AS hash")
+    hashes = np.array([r.hash for r in ids.orderBy("id").collect()])
+    small, large = hash_filter(ids.where("id < 1000"), "hash"), hash_filter(ids, "hash")
+    assert small.nbytes <= 1 << 18 and large.nbytes == 1 << 24
+    assert passes(small, hashes[:1000]).all() and passes(large, hashes).all()
+    assert passes(small, hashes[1000:]).mean() < 0.002
+    assert not passes(hash_filter(ids.limit(0), "hash"), hashes).any()
+
+
+def test_models_of_finished_training_leave_the_disks(spark, monkeypatch):
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(broadcast(self, value)) or sent[-1])
+    rows = spark.range(200).selectExpr("id AS doc_id", "concat('text ', id % 2) AS text", "'en' AS lang", "int(id % 2) AS label")
+    toxicity.learn_toxicity(rows)
+    assert len(sent) == 4
+    for model in sent:
+        with pytest.raises(Exception, match="destroyed"):
+            model.unpersist()
