@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up tables."""
 
+import pickle
 import random
 import tracemalloc
 from collections import Counter
@@ -381,14 +382,19 @@ def test_tasks_hold_a_shared_array_once(spark):
     assert all(r.once for r in spark.range(1).mapInArrow(held_once, "once boolean").collect())
 
 
-def test_small_sets_have_small_bitmaps(spark):
+def test_small_sets_have_small_bitmaps(spark, monkeypatch):
+    """What tasks get of a small set is small on disk, and the whole bitmap in memory."""
     ids = spark.range(200_000).selectExpr("id", "xxhash64(id) AS hash")
     hashes = np.array([r.hash for r in ids.orderBy("id").collect()])
-    small, large = hash_filter(ids.where("id < 1000"), "hash"), hash_filter(ids, "hash")
-    assert small.nbytes <= 1 << 18 and large.nbytes == 1 << 24
-    assert passes(small, hashes[:1000]).all() and passes(large, hashes).all()
-    assert passes(small, hashes[1000:]).mean() < 0.002
-    assert not passes(hash_filter(ids.limit(0), "hash"), hashes).any()
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(pickle.dumps(value)) or broadcast(self, value))
+    for n, most in ((0, 1 << 10), (1000, 1 << 15), (200_000, 1 << 22)):
+        bitmap = hash_filter(ids.where(f"id < {n}"), "hash")
+        load = share(spark, bitmap)
+        assert len(sent[-1]) < most and np.array_equal(load(), bitmap) and type(load()) is np.ndarray
+        assert passes(load(), hashes[:n]).all() and passes(load(), hashes[n:]).sum() <= 10
+    full = np.arange(1, 1001).reshape(10, 100)
+    assert np.array_equal(share(spark, full)(), full)
 
 
 def test_models_of_finished_training_leave_the_disks(spark, monkeypatch):
